@@ -63,5 +63,19 @@ def exact_round_ratio(num: str | Column, den: str | Column, places: int, scale:
     twice_den = (F.lit(2) * F.abs(d)).cast("decimal(38,0)")
     magnitude = (F.lit(2) * F.abs(n) * F.lit(unit) + F.abs(d)).cast("decimal(38,0)")
     quotient = F.call_function("div", magnitude, twice_den)
-    signed = F.signum(n) * F.signum(d) * quotient
+    signed = (F.signum(n) * F.signum(d)).cast("bigint") * quotient
     return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(signed / F.lit(float(unit)))
+
+
+def exact_round_ratio_decimal(num: str | Column, den: str | Column, places: int, scale: int = 1,
+                              dtype: str = "decimal(18,2)") -> Column:
+    """As :func:`exact_round_ratio`, returned as an exact decimal ``dtype``."""
+    n = _col(num).cast("decimal(38,0)") * F.lit(scale)
+    d = _col(den).cast("decimal(38,0)")
+    unit = 10**places
+    twice_den = (F.lit(2) * F.abs(d)).cast("decimal(38,0)")
+    magnitude = (F.lit(2) * F.abs(n) * F.lit(unit) + F.abs(d)).cast("decimal(38,0)")
+    quotient = F.call_function("div", magnitude, twice_den)
+    signed = ((F.signum(n) * F.signum(d)).cast("bigint") * quotient).cast("decimal(38,0)")
+    value = (signed / F.lit(unit).cast("decimal(38,0)")).cast(dtype)
+    return F.when(d.isNull() | (d == 0), F.lit(None).cast(dtype)).otherwise(value)

@@ -19,17 +19,18 @@ def top_n_dense(df: DataFrame, group: Sequence[str], measure: str, n: int, rank_
     return df.withColumn(rank_col, F.dense_rank().over(w)).filter(F.col(rank_col) <= n)
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``key``: the row with the largest ``order`` tuple.
+def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column], largest: bool = True) -> DataFrame:
+    """One row per ``key``: the row with the largest (or smallest) ``order`` tuple.
 
-    ``order`` expressions are compared left to right, larger wins; the row's
-    other columns break remaining ties. Implemented as ``max`` over a struct,
-    a partial aggregate, so a hot key is reduced map-side instead of being
-    gathered into one task.
+    ``order`` expressions are compared left to right; the row's other
+    columns break remaining ties. Implemented as ``max``/``min`` over a
+    struct, a partial aggregate, so a hot key is reduced map-side instead of
+    being gathered into one task.
     """
     rest = [c for c in df.columns if c not in key]
     packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
-    best = df.groupBy(*key).agg(F.max(packed).alias("__best"))
+    pick = F.max if largest else F.min
+    best = df.groupBy(*key).agg(pick(packed).alias("__best"))
     return best.select(*key, *[F.col(f"__best.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
