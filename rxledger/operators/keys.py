@@ -2,16 +2,16 @@
 
 Rows are range-partitioned and sorted on the requested order, numbered
 inside each partition, and the numbering is frozen with a reliable
-checkpoint. Per-partition row counts (one row per partition, a proven small
-table) give each partition its offset, so keys follow the global order
-``start, start+1, ...`` while every step stays distributed.
+checkpoint. Per-partition row counts (one number per partition, bounded by
+the partition count) give each partition its offset, so keys follow the
+global order ``start, start+1, ...`` while every step stays distributed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.config import shared_dir
@@ -44,17 +44,15 @@ def assign_keys(df: DataFrame, key_col: str, order: Sequence[str | Column], star
         .drop(_ROW_ID)
         .checkpoint(eager=True)
     )
-    # One row per partition: small by construction, safe to broadcast.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.groupBy(_PART)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn(_OFFSET, F.coalesce(F.sum("__n").over(before), F.lit(0)))
-        .select(_PART, _OFFSET)
-    )
-    keyed = numbered.join(F.broadcast(offsets), _PART).withColumn(
-        key_col, (F.lit(start) + F.col(_OFFSET) + F.col(_POS)).cast("bigint")
-    )
+    # One count per partition (bounded by the partition count, not the data)
+    # turned into each partition's offset on the driver.
+    counts = dict(numbered.groupBy(_PART).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col(_PART).cast("int") + 1) if offsets else F.lit(0)
+    keyed = numbered.withColumn(key_col, (F.lit(start) + offset + F.col(_POS)).cast("bigint"))
     return keyed.select(key_col, *[c for c in df.columns if c != key_col])
 
 
