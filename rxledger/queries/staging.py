@@ -125,6 +125,11 @@ WHERE y.previous_year IS NOT NULL
                   AND p.state IS NOT DISTINCT FROM t.state AND p.specialty IS NOT DISTINCT FROM t.specialty)
 """
 
+PROVIDER_VARIANTS_SQL = with_ctes(
+    {"sp": STAGE_PROVIDERS_SQL},
+    "SELECT npi, CAST(count(*) AS BIGINT) AS variant_rows FROM sp GROUP BY npi HAVING count(*) > 1",
+)
+
 PROVIDERS_PER_STATE_EXACT_SQL = with_ctes(
     {"sp": STAGE_PROVIDERS_SQL},
     "SELECT state, CAST(count(DISTINCT npi) AS BIGINT) AS approx_providers FROM sp GROUP BY state",
@@ -239,3 +244,15 @@ def provider_changes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = staging.clean_providers(landed_records(spark, tables_dir), "data_year")
     tuples = cleaned.select("npi", F.col("data_year").cast("int").alias("data_year"), "state", "specialty")
     return new_versions_by_period(tuples, "npi", "data_year", ["state", "specialty"], "previous_year")
+
+
+def provider_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider ids with more than one staged row, and how many.
+
+    Each such row joins every claim of the id, so these ids multiply fact
+    rows and, in the spend ranking, their spend by the square of the count.
+    """
+    staged = PrescriberModel(spark, tables_dir).stage_providers
+    return staged.groupBy("npi").agg(F.count(F.lit(1)).cast("bigint").alias("variant_rows")).filter(
+        F.col("variant_rows") > 1
+    )

@@ -18,6 +18,7 @@ CASES = [
     (staging.raw_reload_dedupe, staging.RAW_RELOAD_DEDUPE_SQL, ()),
     (staging.suppression_profile, staging.SUPPRESSION_PROFILE_SQL, ()),
     (staging.provider_changes_by_year, staging.PROVIDER_CHANGES_BY_YEAR_SQL, ()),
+    (staging.provider_variants, staging.PROVIDER_VARIANTS_SQL, ()),
     (model.dim_provider, model.DIM_PROVIDER_QUERY_SQL, ()),
     (model.dim_drug, model.DIM_DRUG_QUERY_SQL, ()),
     (model.dim_drug_incremental, model.DIM_DRUG_INCREMENTAL_SQL, ()),
