@@ -60,6 +60,27 @@ def write_clustered(
     writer.parquet(path)
 
 
+def clustered_file_count(rows: int, rows_per_file: int = 4_000_000, min_files: int = 32) -> int:
+    """Files for a clustered write of about ``rows`` rows.
+
+    Enough files that each stays near ``rows_per_file`` rows (a few hundred
+    MB of Parquet), and at least ``min_files`` so that a slice filter has
+    files to skip even on small tables.
+    """
+    return max(min_files, -(-rows // rows_per_file))
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table pinned to exactly the files it has now.
+
+    Jobs deriving several tables from the result never see files added to
+    the folder in the meantime, so every table comes from one snapshot.
+    """
+    current = spark.read.parquet(path)
+    files = current.inputFiles()
+    return spark.read.schema(current.schema).parquet(*files) if files else current
+
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),

@@ -3,7 +3,9 @@
 Both write every table of a run into a fresh run folder and publish the run
 last (see :mod:`rxledger.operators.layout`), so a failure leaves the previous
 published run as it was. Each layer is written once and read back, so the
-landed text is parsed once and every table derives from one snapshot.
+landed text is parsed once. Callers pass the landing table pinned to its
+current files (:func:`rxledger.operators.layout.read_snapshot`), so every
+table derives from one snapshot.
 """
 
 from __future__ import annotations
@@ -14,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.operators import quality
-from rxledger.operators.layout import Run, published_tables
+from rxledger.operators.layout import Run, clustered_file_count, published_tables
 from rxledger.plans import model, providers, reports, staging
 from rxledger.plans.warehouse import PrescriberModel
-from rxledger.sources.catalog import LANDING_COLUMNS, LOAD_COLUMNS
 
 CLUSTER_KEYS = ("state", "specialty")
 
@@ -47,13 +48,13 @@ def full_build(spark: SparkSession, raw: DataFrame, warehouse: str, quality_log:
     """
     run_date = run_date or _dt.date.today()
     run = Run(spark, warehouse, "full_build")
-    landed = run.write("raw_partd_prescribers", raw.select(*LANDING_COLUMNS, *LOAD_COLUMNS))
+    landed = raw
     stg_providers = run.write("stg_prescribers", staging.stage_providers(landed))
     stg_claims = run.write("stg_drug_claims", staging.stage_claims(landed))
     drugs = run.write("dim_drug", model.dim_drug(stg_claims))
     dim = run.write("dim_provider", providers.seed(stg_providers, run_date))
     current = dim.filter(F.col("is_current"))
-    files = fact_files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 32)
+    files = fact_files or clustered_file_count(landed.count())
     fact = run.write_clustered("fct_claims", model.build_fact(stg_claims, drugs, current), CLUSTER_KEYS,
                                num_files=files)
 
@@ -77,7 +78,6 @@ def full_build(spark: SparkSession, raw: DataFrame, warehouse: str, quality_log:
     reports.yoy_volume(fact, drugs).createOrReplaceTempView(REPORT_VIEWS["yoy_volume"])
     quality.scorecard(dq).createOrReplaceTempView(REPORT_VIEWS["scorecard"])
     return {
-        "raw_partd_prescribers": landed,
         "stg_prescribers": stg_providers,
         "stg_drug_claims": stg_claims,
         "dim_drug": drugs,

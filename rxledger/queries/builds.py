@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.config import new_run_dir
 from rxledger.plans import jobs
-from rxledger.sources.catalog import landed_records, read_table
+from rxledger.operators.layout import read_snapshot
+from rxledger.sources.catalog import read_table, table_path
 
 
 def full_build(spark: SparkSession, tables_dir: str, run_date: _dt.date | None = None) -> DataFrame:
     """Run the whole initial build into a new warehouse; return its fact table."""
     tables = jobs.full_build(
         spark,
-        landed_records(spark, tables_dir),
+        read_snapshot(spark, table_path(tables_dir, "partd_raw")),
         new_run_dir(spark, "full_build"),
         quality_log=read_table(spark, tables_dir, "dq_results"),
         run_date=run_date,
@@ -29,7 +30,7 @@ def refresh_run(spark: SparkSession, tables_dir: str, year: int = 2023,
     return the new dimension."""
     tables = jobs.refresh(
         spark,
-        landed_records(spark, tables_dir),
+        read_snapshot(spark, table_path(tables_dir, "partd_raw")),
         new_run_dir(spark, "refresh_run"),
         year,
         as_of,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.config import new_run_dir
-from rxledger.operators.layout import Run
+from rxledger.operators.layout import Run, clustered_file_count
 from rxledger.plans import reports
 from rxledger.plans.warehouse import PrescriberModel
 from rxledger.queries.model import MODEL_CTES
@@ -26,8 +26,12 @@ CLUSTERED_WRITE_SQL = with_ctes(MODEL_CTES, "SELECT * FROM fact_claims")
 
 
 def write_clustered_fact(spark: SparkSession, m: PrescriberModel, run: Run, num_files: int | None = None) -> DataFrame:
-    """Write the fact range-clustered by (state, specialty) into ``run``."""
-    files = num_files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 32)
+    """Write the fact range-clustered by (state, specialty) into ``run``.
+
+    The file count follows the landed row count (read from Parquet footers),
+    which bounds the fact's size up to provider variants.
+    """
+    files = num_files or clustered_file_count(m.raw.count())
     return run.write_clustered("fct_claims", m.fact_claims, CLUSTER_KEYS, num_files=files)
 
 

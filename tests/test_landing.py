@@ -71,3 +71,20 @@ def test_incremental_load_is_exactly_once(spark):
     again = load_new_files(spark, lines, history, f"{root}/landing")
     assert again.count() == 0
     assert committed_records(spark, f"{root}/landing").count() == 2
+
+
+def test_reading_files_reproduces_lines_and_numbers(spark, small_dir):
+    from rxledger.sources.catalog import read_table
+
+    lines = read_table(spark, small_dir, "landing_csv")
+    folder = tempfile.mkdtemp(prefix="rxledger-test-")
+    for (name,) in lines.select("src_file").distinct().collect():
+        rows = lines.filter(F.col("src_file") == name).orderBy("line_no").collect()
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write("".join(r.line + "\n" for r in rows))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = landing.read_landing_files(spark, folder)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
