@@ -35,8 +35,12 @@ def assign_keys(df: DataFrame, key_col: str, order: Sequence[str | Column], star
     """
     shared_dir(df.sparkSession)
     ordering = _ordering(order)
+    # Materialize the rows to key first: range partitioning samples its
+    # input in a separate job, which would otherwise recompute the upstream
+    # plan (often a full scan and parse) once more.
+    rows = df.checkpoint(eager=True)
     numbered = (
-        df.repartitionByRange(*ordering)
+        rows.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)
         .withColumn(_ROW_ID, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_ROW_ID), _POSITION_BITS))

@@ -60,7 +60,7 @@ def write_clustered(
     writer.parquet(path)
 
 
-def clustered_file_count(rows: int, rows_per_file: int = 4_000_000, min_files: int = 32) -> int:
+def clustered_file_count(rows: int, rows_per_file: int = 4_000_000, min_files: int = 64) -> int:
     """Files for a clustered write of about ``rows`` rows.
 
     Enough files that each stays near ``rows_per_file`` rows (a few hundred
