@@ -40,8 +40,14 @@ def strict_key(c: str | Column, what: str = "provider id") -> Column:
     )
 
 
-def display_name(last: str | Column, first: str | Column) -> Column:
-    """``"last, first"``, skipping a NULL part; both NULL gives ``''``."""
+def display_name(last: str | Column, first: str | Column, propagate_nulls: bool = False) -> Column:
+    """``"last, first"``, skipping a NULL part; both NULL gives ``''``.
+
+    With ``propagate_nulls`` any NULL part makes the whole name NULL instead,
+    the other common reading of joining name parts.
+    """
+    if propagate_nulls:
+        return F.concat(_col(last), F.lit(", "), _col(first))
     return F.concat_ws(", ", _col(last), _col(first))
 
 

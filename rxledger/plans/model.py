@@ -69,7 +69,7 @@ def _missing_pairs(pairs: DataFrame, prior: DataFrame) -> DataFrame:
     return p.join(d, cond, "left_anti").select("p.drug_name", "p.generic_name")
 
 
-def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame) -> DataFrame:
+def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_safe: bool = False) -> DataFrame:
     """Claims fact: drug surrogate key looked up, provider state and specialty
     copied in.
 
@@ -78,8 +78,16 @@ def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame) -> Dat
     it appears once per matching provider row. The drug side is broadcast
     only after a row count proves it small; the provider side is joined by
     shuffle, where adaptive execution splits a skewed hot id.
+
+    With ``null_safe`` the drug lookup matches NULL names too, so claims
+    with a missing brand or generic name keep their place in the fact.
     """
     drug_side = broadcast_if_small(drugs.select("drug_key", "drug_name", "generic_name"))
-    with_key = claims.join(drug_side, ["drug_name", "generic_name"], "inner")
+    if null_safe:
+        d = drug_side.withColumnsRenamed({"drug_name": "__d_name", "generic_name": "__d_generic"})
+        cond = claims["drug_name"].eqNullSafe(d["__d_name"]) & claims["generic_name"].eqNullSafe(d["__d_generic"])
+        with_key = claims.join(d, cond, "inner").drop("__d_name", "__d_generic")
+    else:
+        with_key = claims.join(drug_side, ["drug_name", "generic_name"], "inner")
     fact = with_key.join(providers.select("npi", "state", "specialty"), "npi", "inner")
     return fact.select(*FACT_COLUMNS)

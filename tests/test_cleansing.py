@@ -68,3 +68,8 @@ def test_filters_above_a_mask_see_only_the_redaction(spark):
     df = spark.createDataFrame([(1, "Ames, Ada")], "npi bigint, provider_name string")
     masked = apply_masks(df, {"provider_name": ("ACCOUNTADMIN",)}, "analyst_restricted")
     assert masked.filter(F.col("provider_name") == "Ames, Ada").count() == 0
+
+
+def test_display_name_can_propagate_nulls(spark):
+    df = spark.createDataFrame([("Ames", "Ada"), ("Cole Clinic", None)], "l string, f string")
+    assert [r[0] for r in df.select(display_name("l", "f", propagate_nulls=True)).collect()] == ["Ames, Ada", None]

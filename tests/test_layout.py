@@ -73,3 +73,15 @@ def test_run_is_invisible_until_published(spark):
     assert published_tables(spark, warehouse) == {}
     run.publish()
     assert set(published_tables(spark, warehouse)) == {"t"}
+
+
+def test_null_safe_drug_lookup_keeps_claims_with_a_missing_name(spark, small_dir):
+    from rxledger.plans import model
+
+    m = PrescriberModel(spark, small_dir)
+    strict = model.build_fact(m.stage_claims, m.dim_drug, m.dim_provider).count()
+    kept = model.build_fact(m.stage_claims, m.dim_drug, m.dim_provider, null_safe=True)
+    missing = m.stage_claims.filter(F.col("drug_name").isNull() | F.col("generic_name").isNull())
+    lost = missing.join(m.dim_provider.select("npi"), "npi").count()
+    assert kept.count() == strict + lost and lost > 0
+    assert kept.filter(F.col("drug_key").isNull()).count() == 0
