@@ -60,6 +60,12 @@ def write_clustered(
     writer.parquet(path)
 
 
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose each DataFrame as a temporary view under its name, for SQL."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
 def clustered_file_count(rows: int, rows_per_file: int = 4_000_000, min_files: int = 64) -> int:
     """Files for a clustered write of about ``rows`` rows.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.operators import quality
-from rxledger.operators.layout import Run, clustered_file_count, published_tables
+from rxledger.operators.layout import Run, clustered_file_count, published_tables, register_views
 from rxledger.plans import model, providers, reports, staging
 from rxledger.plans.warehouse import PrescriberModel
 
@@ -73,10 +73,14 @@ def full_build(spark: SparkSession, raw: DataFrame, warehouse: str, quality_log:
     run.publish()
 
     providers_view = current.select("npi", "provider_name", "specialty", "state")
-    reports.top_prescribers(fact, providers_view).createOrReplaceTempView(REPORT_VIEWS["top_prescribers"])
-    reports.brand_ratio(fact, drugs).createOrReplaceTempView(REPORT_VIEWS["brand_ratio"])
-    reports.yoy_volume(fact, drugs).createOrReplaceTempView(REPORT_VIEWS["yoy_volume"])
-    quality.scorecard(dq).createOrReplaceTempView(REPORT_VIEWS["scorecard"])
+    register_views(
+        {
+            REPORT_VIEWS["top_prescribers"]: reports.top_prescribers(fact, providers_view),
+            REPORT_VIEWS["brand_ratio"]: reports.brand_ratio(fact, drugs),
+            REPORT_VIEWS["yoy_volume"]: reports.yoy_volume(fact, drugs),
+            REPORT_VIEWS["scorecard"]: quality.scorecard(dq),
+        }
+    )
     return {
         "stg_prescribers": stg_providers,
         "stg_drug_claims": stg_claims,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.numeric import DECIMAL_TEXT, safe_number
 from rxledger.functions.text import clean_text, strict_key
+from rxledger.operators.cleanse import require
 from rxledger.operators.ranking import latest_per_key
 
 PROVIDER_COLUMNS = ("npi", "last_name", "first_name", "city", "state", "specialty")
@@ -55,7 +56,7 @@ def clean_providers(raw: DataFrame, *keep: str) -> DataFrame:
     fails the job. ``keep`` carries extra landed columns through.
     """
     fields = provider_fields()
-    return raw.filter(F.col("Prscrbr_NPI").isNotNull()).select(
+    return require(raw, ["Prscrbr_NPI"]).select(
         *[fields[c].alias(c) for c in PROVIDER_COLUMNS], *keep
     )
 
@@ -89,7 +90,7 @@ def stage_claims(raw: DataFrame) -> DataFrame:
     understate; ``suppression_profile`` shows by how much.
     """
     measures = {name: safe_number(field, dtype, 0).alias(name) for name, field, dtype in MEASURES}
-    return raw.filter(F.col("Prscrbr_NPI").isNotNull() & F.col("Brnd_Name").isNotNull()).select(
+    return require(raw, ["Prscrbr_NPI", "Brnd_Name"]).select(
         strict_key("Prscrbr_NPI").alias("npi"),
         clean_text("Brnd_Name", upper=True).alias("drug_name"),
         clean_text("Gnrc_Name", upper=True).alias("generic_name"),
@@ -108,7 +109,7 @@ def suppression_profile(raw: DataFrame) -> DataFrame:
     ``null`` is a NULL or all-space field, ``suppressed`` the ``*`` marker,
     ``invalid`` any other text. One row per (measure, reason) that occurs.
     """
-    kept = raw.filter(F.col("Prscrbr_NPI").isNotNull() & F.col("Brnd_Name").isNotNull())
+    kept = require(raw, ["Prscrbr_NPI", "Brnd_Name"])
     reasons = []
     for name, field, _ in MEASURES:
         trimmed = F.trim(F.col(field))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.config import new_run_dir
+from rxledger.operators.cleanse import update_where
 from rxledger.operators.layout import Run
 from rxledger.operators.ranking import latest_per_key
 from rxledger.plans import staging
@@ -170,7 +171,7 @@ def staged_specialty_override(spark: SparkSession, tables_dir: str, npi: int | N
         hit = F.col("target").isNotNull()
     else:
         marked, hit = staged, F.col("npi") == F.lit(npi)
-    updated = marked.withColumn("specialty", F.when(hit, F.lit(specialty)).otherwise(F.col("specialty")))
+    updated = update_where(marked, hit, {"specialty": specialty})
     run = Run(spark, new_run_dir(spark, "staged_specialty_override"), "staged_specialty_override")
     out = run.write("stg_prescribers", updated.select(*staging.PROVIDER_COLUMNS))
     run.publish()

@@ -54,6 +54,11 @@ def _null_token(value: Column) -> Column:
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
+def load_landing(lines: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """``(good records, rejected lines)`` of one set of landing lines."""
+    return parse_records(lines, columns), rejected_lines(lines, len(columns))
+
+
 def classify_lines(lines: DataFrame, n_fields: int = len(LANDING_COLUMNS)) -> DataFrame:
     """Add ``body`` (line without final CR), ``is_record`` and ``is_good``."""
     body = without_final_cr(F.col("line"))

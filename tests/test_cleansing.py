@@ -73,3 +73,13 @@ def test_filters_above_a_mask_see_only_the_redaction(spark):
 def test_display_name_can_propagate_nulls(spark):
     df = spark.createDataFrame([("Ames", "Ada"), ("Cole Clinic", None)], "l string, f string")
     assert [r[0] for r in df.select(display_name("l", "f", propagate_nulls=True)).collect()] == ["Ames, Ada", None]
+
+
+def test_require_update_where_and_nullify(spark):
+    from rxledger.operators.cleanse import nullify, require, update_where
+
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, "NULL")], "k bigint, v string")
+    assert require(df, ["k"]).count() == 2
+    updated = update_where(df, F.col("k") == 1, {"v": "z"}).orderBy("v").collect()
+    assert [r.v for r in updated] == ["NULL", "b", "z"]
+    assert [r.v for r in nullify(df, ["v"], ["NULL", ""]).orderBy("k").collect()] == ["b", "a", None]
