@@ -137,3 +137,19 @@ def star_detail(fact: DataFrame, providers: DataFrame, drugs: DataFrame) -> Data
     return joined.select(
         "provider_name", "specialty", "state", "drug_name", "is_generic", "claim_count", "total_drug_cost"
     )
+
+
+def drug_spend_by_state(fact: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Total cost and claims per (state, drug name).
+
+    The fact is summed per (state, drug key) first, a partial aggregate that
+    absorbs a drug on a large share of rows, then named through the drug
+    dimension.
+    """
+    per_key = fact.groupBy("state", "drug_key").agg(
+        F.sum("total_drug_cost").alias("cost"), F.sum("claim_count").alias("claims")
+    )
+    named = per_key.join(broadcast_if_small(drugs.select("drug_key", "drug_name")), "drug_key")
+    return named.groupBy("state", "drug_name").agg(
+        F.sum("cost").cast(SPEND).alias("total_cost"), F.sum("claims").cast("bigint").alias("total_claims")
+    )

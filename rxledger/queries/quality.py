@@ -59,6 +59,18 @@ FROM stage_claims c""",
     _check_sql("fact_row_loss", "fact", "reach", "NOT reaches",
                "CASE WHEN records_failed = 0 THEN 'PASS' ELSE 'WARN' END"),
 )
+FACT_MULTIPLICATION_CHECK_SQL = with_ctes(
+    {
+        **MODEL_CTES,
+        "rows_per_npi": "SELECT npi, count(*) AS k FROM dim_provider GROUP BY npi",
+        "reach": """
+SELECT r.k FROM stage_claims c JOIN rows_per_npi r ON c.npi = r.npi
+WHERE c.drug_name IS NOT NULL AND c.generic_name IS NOT NULL""",
+    },
+    _check_sql("fact_row_multiplication", "fact", "reach", "k > 1",
+               "CASE WHEN records_failed = 0 THEN 'PASS' ELSE 'WARN' END"),
+)
+
 DQ_SCORECARD_SQL = """
 SELECT check_name, layer, records_checked, records_failed, failure_rate_pct, status, checked_at FROM (
   SELECT *, row_number() OVER (
@@ -120,6 +132,17 @@ def fact_loss_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.no_violations(marked, lost, "fact_row_loss", "fact", fail_status="WARN")
 
 
+def fact_multiplication_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged claims that the fact repeats because their provider id has
+    several staged rows (variants), each of which the claim joins."""
+    m = PrescriberModel(spark, tables_dir)
+    rows_per_npi = m.dim_provider.groupBy("npi").agg(F.count(F.lit(1)).alias("__k"))
+    reaching = m.stage_claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull()).join(
+        rows_per_npi, "npi"
+    )
+    return quality.no_violations(reaching, F.col("__k") > 1, "fact_row_multiplication", "fact", fail_status="WARN")
+
+
 def dq_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register and return the scorecard: latest result per check name."""
     quality.scorecard(read_table(spark, tables_dir, "dq_results")).createOrReplaceTempView(SCORECARD_VIEW)

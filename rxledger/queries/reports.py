@@ -145,6 +145,16 @@ FROM fact_claims f JOIN dim_provider p ON f.npi = p.npi JOIN dim_drug d ON f.dru
 """,
 )
 
+DRUG_SPEND_BY_STATE_SQL = with_ctes(
+    MODEL_CTES,
+    """
+SELECT f.state, d.drug_name, CAST(sum(f.total_drug_cost) AS DECIMAL(28,2)) AS total_cost,
+       CAST(sum(f.claim_count) AS BIGINT) AS total_claims
+FROM fact_claims f JOIN dim_drug d ON f.drug_key = d.drug_key
+GROUP BY f.state, d.drug_name
+""",
+)
+
 # Name of the view under which the top-prescriber report is registered.
 TOP_PRESCRIBERS_VIEW = "v_top_10_prescribers_by_state"
 
@@ -234,3 +244,9 @@ def star_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact with provider and drug attributes attached."""
     m = PrescriberModel(spark, tables_dir)
     return reports.star_detail(m.fact_claims, m.dim_provider, m.dim_drug)
+
+
+def drug_spend_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total cost and claims per state and drug name."""
+    m = PrescriberModel(spark, tables_dir)
+    return reports.drug_spend_by_state(m.fact_claims, m.dim_drug)

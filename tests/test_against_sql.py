@@ -54,6 +54,8 @@ CASES = [
     (quality.dq_negative_cost, quality.DQ_NEGATIVE_COST_SQL, OPEN_TIME),
     (quality.dq_reconciliation, quality.DQ_RECONCILIATION_SQL, OPEN_TIME),
     (quality.fact_loss_check, quality.FACT_LOSS_CHECK_SQL, OPEN_TIME),
+    (quality.fact_multiplication_check, quality.FACT_MULTIPLICATION_CHECK_SQL, OPEN_TIME),
+    (reports.drug_spend_by_state, reports.DRUG_SPEND_BY_STATE_SQL, ()),
     (quality.dq_scorecard, quality.DQ_SCORECARD_SQL, ()),
     (masking.mask_privileged, masking.MASK_PRIVILEGED_SQL, ()),
     (masking.mask_restricted, masking.MASK_RESTRICTED_SQL, ()),
