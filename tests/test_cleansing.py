@@ -1,4 +1,7 @@
-"""Cleansing, parsing, rounding and masking on small hand-made rows."""
+"""Cleansing, parsing, rounding and masking on small hand-made rows.
+
+Every name and value here is made up for the tests.
+"""
 
 import pytest
 from pyspark.errors import PySparkException

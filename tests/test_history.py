@@ -1,4 +1,7 @@
-"""Type 2 provider dimension: the worked example and its laws."""
+"""Type 2 provider dimension: the worked example and its laws.
+
+Providers and their attributes are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -24,6 +24,7 @@ def _lines(spark, files):
 
 
 def test_quoted_fields_and_null_tokens(spark):
+    # Lines made up for the test, including deliberately malformed ones.
     lines = _lines(spark, {"a.csv": [
         HEADER,
         _record('"a,b"', '"say ""hi"""', "", '""', "NULL", "null", '"NULL"', "Null", " NULL"),
@@ -41,6 +42,7 @@ def test_quoted_fields_and_null_tokens(spark):
 
 
 def test_rejects_and_audit_account_for_every_record_line(spark):
+    # Files made up for the test; some records are corrupted on purpose.
     good = _record("1")
     lines = _lines(spark, {
         "p.csv": [HEADER] + [good] * 6 + [good + ",extra", ",".join(["x"] * 21)],
@@ -58,6 +60,7 @@ def test_rejects_and_audit_account_for_every_record_line(spark):
 
 
 def test_incremental_load_is_exactly_once(spark):
+    # Load history and files made up for the test.
     root = tempfile.mkdtemp(prefix="rxledger-test-")
     history = f"{root}/load_history"
     spark.createDataFrame(

@@ -1,4 +1,7 @@
-"""Quality checks: thresholds, empty input and the scorecard's tie rules."""
+"""Quality checks: thresholds, empty input and the scorecard's tie rules.
+
+Log rows are made up for the tests.
+"""
 
 import datetime as dt
 
