@@ -27,6 +27,24 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def scaled_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition sizing for an input of ``input_bytes`` (compressed Parquet).
+
+    Scans split at ``partition_bytes``; shuffles start with enough partitions
+    for about that much data each (staged text expands, so twice the input
+    size is assumed) and adaptive execution coalesces them at run time. Every
+    task then holds a bounded slice that fits executor memory, whatever the
+    table size.
+    """
+    shuffle_partitions = max(200, -(-2 * input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

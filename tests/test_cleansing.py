@@ -86,3 +86,11 @@ def test_require_update_where_and_nullify(spark):
     updated = update_where(df, F.col("k") == 1, {"v": "z"}).orderBy("v").collect()
     assert [r.v for r in updated] == ["NULL", "b", "z"]
     assert [r.v for r in nullify(df, ["v"], ["NULL", ""]).orderBy("k").collect()] == ["b", "a", None]
+
+
+def test_scaled_conf_grows_with_the_input():
+    from rxledger.config import scaled_conf
+
+    small, large = scaled_conf(10 * 2**20), scaled_conf(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 800 * 1024
