@@ -49,12 +49,18 @@ def write_clustered(
 
     Each file then holds a narrow, contiguous range of the keys, so Parquet
     min/max statistics let a filter on the keys skip almost every file and
-    row group. Range partitioning (rather than hashing the first key) keeps
-    file sizes even when one key value is much larger than the others.
+    row group. A hash of the whole row is the last range key: files stay
+    ordered on ``keys``, but one very large key value (a state and specialty
+    holding a third of the rows) is spread over many files and write tasks
+    instead of landing in one.
     """
-    ordering = [F.col(k).asc_nulls_last() for k in keys]
-    parts = df.repartitionByRange(num_files, *ordering) if num_files else df.repartitionByRange(*ordering)
-    writer = parts.sortWithinPartitions(*ordering).write.mode("overwrite")
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__spread")
+    ordering = [F.col(k).asc_nulls_last() for k in keys] + [F.col("__spread").asc()]
+    with_spread = df.withColumn("__spread", spread)
+    parts = (
+        with_spread.repartitionByRange(num_files, *ordering) if num_files else with_spread.repartitionByRange(*ordering)
+    )
+    writer = parts.sortWithinPartitions(*ordering).drop("__spread").write.mode("overwrite")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)

@@ -38,16 +38,24 @@ def _row_groups_touched(path, state, specialty):
     return touched, total
 
 
-def test_clustered_fact_lets_a_slice_skip_most_files(spark, small_dir):
+def test_clustered_fact_reads_files_in_proportion_to_the_slice(spark, small_dir):
     m = PrescriberModel(spark, small_dir)
     path = tempfile.mkdtemp(prefix="rxledger-test-") + "/fct"
     write_clustered(m.fact_claims, path, ["state", "specialty"], num_files=64)
-    top = spark.read.parquet(path).groupBy("state", "specialty").count().orderBy(F.desc("count")).first()
-    touched, total = _row_groups_touched(path, top.state, top.specialty)
-    assert total > 20 and touched / total < 0.05
-    plan = reports.slice_totals(spark.read.parquet(path), top.state, top.specialty)._jdf.queryExecution().toString()
+    fact = spark.read.parquet(path)
+    rows = fact.count()
+    slices = fact.groupBy("state", "specialty").count().filter(F.col("state").isNotNull()
+                                                                & F.col("specialty").isNotNull())
+    biggest = slices.orderBy(F.desc("count"), "state", "specialty").first()
+    small = slices.filter(F.col("count") * 100 < rows).orderBy(F.desc("count"), "state", "specialty").first()
+    for chosen in (biggest, small):
+        touched, total = _row_groups_touched(path, chosen.state, chosen.specialty)
+        assert total > 20 and touched <= -(-chosen["count"] * total // rows) + 2
+    touched, total = _row_groups_touched(path, small.state, small.specialty)
+    assert touched / total < 0.05
+    plan = reports.slice_totals(fact, small.state, small.specialty)._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull(state), IsNotNull(specialty), EqualTo(state," in plan
-    assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, m.fact_claims.collect()))
+    assert sorted(map(tuple, fact.collect())) == sorted(map(tuple, m.fact_claims.collect()))
 
 
 def test_failed_refresh_publishes_nothing(spark, small_dir):
@@ -85,3 +93,15 @@ def test_null_safe_drug_lookup_keeps_claims_with_a_missing_name(spark, small_dir
     lost = missing.join(m.dim_provider.select("npi"), "npi").count()
     assert kept.count() == strict + lost and lost > 0
     assert kept.filter(F.col("drug_key").isNull()).count() == 0
+
+
+def test_a_hot_slice_is_spread_over_many_files(spark):
+    # One (state, specialty) pair holds most rows, made up for the test.
+    hot = spark.range(20000).select(F.lit("CA").alias("state"), F.lit("Internal Medicine").alias("specialty"),
+                                    F.col("id").alias("npi"))
+    cold = spark.range(2000).select(F.lit("NY").alias("state"), (F.col("id") % 7).cast("string").alias("specialty"),
+                                    F.col("id").alias("npi"))
+    path = tempfile.mkdtemp(prefix="rxledger-test-") + "/t"
+    write_clustered(hot.unionByName(cold), path, ["state", "specialty"], num_files=16)
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{path}/*.parquet")]
+    assert sum(sizes) == 22000 and len(sizes) >= 10 and max(sizes) < 5000
