@@ -23,6 +23,8 @@ def test_keys_follow_the_order_whatever_the_partitioning(spark, parts):
 
 
 def _row_groups_touched(path, state, specialty):
+    """Row groups the Parquet reader cannot skip for ``state = .. AND specialty = ..``:
+    it skips a group when either value lies outside that column's min/max."""
     touched = total = 0
     for f in glob.glob(f"{path}/*.parquet"):
         meta = pq.ParquetFile(f).metadata
@@ -31,10 +33,10 @@ def _row_groups_touched(path, state, specialty):
         for g in range(meta.num_row_groups):
             total += 1
             s, p = meta.row_group(g).column(s_i).statistics, meta.row_group(g).column(p_i).statistics
-            if s is None or not s.has_min_max or s.min <= state <= s.max:
-                if s is None or not s.has_min_max or s.min != s.max or p is None or not p.has_min_max \
-                        or p.min <= specialty <= p.max:
-                    touched += 1
+            if s is None or not s.has_min_max or p is None or not p.has_min_max:
+                continue
+            if s.min <= state <= s.max and p.min <= specialty <= p.max:
+                touched += 1
     return touched, total
 
 
