@@ -1,4 +1,4 @@
-"""Jobs without a reference statement, checked against brute force and their laws."""
+"""Jobs without a DuckDB statement beside them, checked against brute force and their laws."""
 
 import collections
 import datetime as dt
