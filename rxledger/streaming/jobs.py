@@ -11,7 +11,7 @@ from rxledger.operators.joins import broadcast_if_small
 from rxledger.operators.periods import period_change
 from rxledger.plans import model, staging
 from rxledger.sources import landing
-from rxledger.streaming.common import overwrite_each_batch, read_arrivals, run_available
+from rxledger.streaming.common import overwrite_each_batch, read_arrivals, read_maintained, run_available
 
 def load_day_counters(records: DataFrame) -> DataFrame:
     """Running load-quality counters per UTC load day.
@@ -42,7 +42,7 @@ def dq_stream_checks(spark: SparkSession, arrivals: str, schema, output: str, ch
         .start()
     )
     run_available(query)
-    return spark.read.parquet(output)
+    return read_maintained(spark, output)
 
 
 def scorecard_stream(spark: SparkSession, arrivals: str, schema, output: str, checkpoint: str,
@@ -62,7 +62,7 @@ def scorecard_stream(spark: SparkSession, arrivals: str, schema, output: str, ch
         .start()
     )
     run_available(query)
-    return spark.read.parquet(output)
+    return read_maintained(spark, output)
 
 
 def fact_stream_append(spark: SparkSession, arrivals: str, schema, drugs: DataFrame, providers: DataFrame,
@@ -106,10 +106,12 @@ def yoy_stream(spark: SparkSession, arrivals: str, schema, drugs: DataFrame, pro
     )
     yearly = weighted.groupBy("drug_name", "reporting_year").agg(F.sum("claims").cast("bigint").alias("total_claims"))
 
+    keep = overwrite_each_batch(output)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         report = period_change(batch, ["drug_name"], "reporting_year", "total_claims",
                                "previous_year_claims", "yoy_pct_change")
-        report.write.mode("overwrite").parquet(output)
+        keep(report, batch_id)
 
     query = (
         yearly.writeStream.outputMode("complete")
@@ -119,7 +121,7 @@ def yoy_stream(spark: SparkSession, arrivals: str, schema, drugs: DataFrame, pro
         .start()
     )
     run_available(query)
-    return spark.read.parquet(output)
+    return read_maintained(spark, output)
 
 
 def ingest_stream(spark: SparkSession, arrivals: str, schema, output_root: str, checkpoint: str,
