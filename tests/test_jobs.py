@@ -85,3 +85,21 @@ def test_approximate_counts_stay_within_tolerance(spark, small_dir):
     got = dict(map(tuple, staging.providers_per_state_approx(spark, small_dir).collect()))
     assert set(got) == set(exact_states)
     assert all(abs(got[s] - n) <= max(2, 0.05 * n) for s, n in exact_states.items())
+
+
+def test_build_registers_report_views_for_sql(spark, small_dir):
+    import tempfile
+
+    from rxledger.plans import jobs
+    from rxledger.queries import reports
+    from rxledger.sources.catalog import landed_records
+
+    warehouse = tempfile.mkdtemp(prefix="rxledger-test-")
+    jobs.full_build(spark, landed_records(spark, small_dir), warehouse,
+                    quality_log=read_table(spark, small_dir, "dq_results"))
+    top = spark.sql("SELECT * FROM v_top_10_prescribers_by_state")
+    assert sorted(map(tuple, top.collect())) == sorted(map(tuple, reports.top_prescribers(spark, small_dir).collect()))
+    card = spark.sql("SELECT check_name, status FROM v_dq_pipeline_scorecard").collect()
+    assert {"null_npi_rate", "negative_drug_cost", "raw_to_staging_row_reconciliation"} <= {r.check_name for r in card}
+    assert spark.sql("SELECT count(*) FROM v_yoy_drug_volume").first()[0] > 0
+    assert spark.sql("SELECT count(*) FROM v_specialty_brand_ratios").first()[0] > 0
