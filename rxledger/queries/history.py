@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxledger.config import new_run_dir
 from rxledger.operators import scd
 from rxledger.operators.layout import Run
 from rxledger.plans import providers
-from rxledger.plans.staging import stage_providers_for_year
+from rxledger.plans.staging import clean_providers, stage_providers_for_year
 from rxledger.plans.warehouse import PrescriberModel
 from rxledger.queries.sqltext import clean_sql, with_ctes
 from rxledger.sources.catalog import read_table
@@ -170,14 +171,25 @@ def scd2_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_replay_years(spark: SparkSession, tables_dir: str, first: int = SEED_YEAR, last: int = DEFAULT_YEAR) -> DataFrame:
     """Rebuild the history from scratch: seed the first year, apply each later
-    year in order with an as-of date of May 1 two years later."""
-    raw = _model(spark, tables_dir).raw.select(
-        "Prscrbr_NPI", "Prscrbr_Last_Org_Name", "Prscrbr_First_Name", "Prscrbr_City",
-        "Prscrbr_State_Abrvtn", "Prscrbr_Type", "data_year",
+    year in order with an as-of date of May 1 two years later.
+
+    The landed records are parsed once: the distinct cleansed provider
+    tuples of every year are checkpointed, and each year's source is a
+    filter of that small table. Each step's dimension is checkpointed too,
+    so the lineage stays one step long.
+    """
+    staged = (
+        clean_providers(_model(spark, tables_dir).raw, "data_year")
+        .distinct()
+        .checkpoint(eager=True)
     )
-    dim = providers.seed(stage_providers_for_year(raw, first), _dt.date(first + 2, 5, 1)).checkpoint(eager=True)
+
+    def source(year: int) -> DataFrame:
+        return staged.filter(F.col("data_year") == year).drop("data_year")
+
+    dim = providers.seed(source(first), _dt.date(first + 2, 5, 1)).checkpoint(eager=True)
     for year in range(first + 1, last + 1):
-        dim = providers.apply(dim, stage_providers_for_year(raw, year), _dt.date(year + 2, 5, 1))
+        dim = providers.apply(dim, source(year), _dt.date(year + 2, 5, 1))
         dim = dim.checkpoint(eager=True)
     run = Run(spark, new_run_dir(spark, "scd2_replay_years"), "scd2_replay_years")
     out = run.write("dim_provider", dim)
