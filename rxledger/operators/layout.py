@@ -72,7 +72,7 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def clustered_file_count(rows: int, rows_per_file: int = 4_000_000, min_files: int = 64) -> int:
+def clustered_file_count(rows: int, rows_per_file: int = 4_000_000, min_files: int = 128) -> int:
     """Files for a clustered write of about ``rows`` rows.
 
     Enough files that each stays near ``rows_per_file`` rows (a few hundred
