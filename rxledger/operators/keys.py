@@ -27,18 +27,20 @@ def _ordering(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
-def assign_keys(df: DataFrame, key_col: str, order: Sequence[str | Column], start: int = 1) -> DataFrame:
+def assign_keys(df: DataFrame, key_col: str, order: Sequence[str | Column], start: int = 1,
+                cheap_input: bool = False) -> DataFrame:
     """Add ``key_col`` numbering the rows ``start..start+n-1`` in ``order``.
 
     ``order`` should make rows distinct for fully deterministic keys; ties
     still get distinct keys. The key column is placed first.
+
+    Range partitioning samples its input in a separate job, so an expensive
+    input (a full scan and parse) is materialized first; ``cheap_input``
+    skips that when ``df`` is derived from already materialized tables.
     """
     shared_dir(df.sparkSession)
     ordering = _ordering(order)
-    # Materialize the rows to key first: range partitioning samples its
-    # input in a separate job, which would otherwise recompute the upstream
-    # plan (often a full scan and parse) once more.
-    rows = df.checkpoint(eager=True)
+    rows = df if cheap_input else df.checkpoint(eager=True)
     numbered = (
         rows.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)

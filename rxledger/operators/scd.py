@@ -87,17 +87,19 @@ def expire(dim: DataFrame, source: DataFrame, natural_key: str, tracked: Sequenc
 
 
 def insert(expired_dim: DataFrame, source: DataFrame, key_col: str, natural_key: str,
-           columns: Sequence[str], order: Sequence[str], as_of: _dt.date | str) -> DataFrame:
+           columns: Sequence[str], order: Sequence[str], as_of: _dt.date | str,
+           cheap_inputs: bool = False) -> DataFrame:
     """New current versions for every source row whose key has no current row.
 
-    Keys continue above the largest key of ``expired_dim``.
+    Keys continue above the largest key of ``expired_dim``. Pass
+    ``cheap_inputs`` when both inputs are materialized tables.
     """
     current = expired_dim.filter(F.col("is_current")).select(natural_key).distinct()
     fresh = source.join(current, natural_key, "left_anti").select(*columns)
     versions = fresh.withColumns(
         {"effective_date": _date(as_of), "expiry_date": _date(OPEN_END), "is_current": F.lit(True)}
     )
-    return assign_keys(versions, key_col, order, start=next_key(expired_dim, key_col))
+    return assign_keys(versions, key_col, order, start=next_key(expired_dim, key_col), cheap_input=cheap_inputs)
 
 
 def as_of(dim: DataFrame, day: _dt.date | str) -> DataFrame:

@@ -42,15 +42,16 @@ def expire(dim: DataFrame, staged: DataFrame, as_of: _dt.date | str, null_safe:
     return scd.expire(dim.select(*DIMENSION_COLUMNS), staged, "npi", TRACKED, as_of, null_safe=null_safe)
 
 
-def insert(expired: DataFrame, staged: DataFrame, as_of: _dt.date | str) -> DataFrame:
+def insert(expired: DataFrame, staged: DataFrame, as_of: _dt.date | str, cheap_inputs: bool = False) -> DataFrame:
     """New current versions for staged ids with no current version left."""
     added = scd.insert(expired, as_versions(staged), "provider_key", "npi",
-                       ["npi", "provider_name", "specialty", "state"], _VERSION_ORDER, as_of)
+                       ["npi", "provider_name", "specialty", "state"], _VERSION_ORDER, as_of,
+                       cheap_inputs=cheap_inputs)
     return added.select(*DIMENSION_COLUMNS)
 
 
 def apply(dim: DataFrame, staged: DataFrame, as_of: _dt.date | str, null_safe: bool = False,
-          checkpoint: bool = True) -> DataFrame:
+          checkpoint: bool = True, staged_is_materialized: bool = False) -> DataFrame:
     """Expire, then insert; one new snapshot holding both.
 
     The expired snapshot is checkpointed so that the insertion's key offset
@@ -60,7 +61,8 @@ def apply(dim: DataFrame, staged: DataFrame, as_of: _dt.date | str, null_safe: b
     expired = expire(dim, staged, as_of, null_safe=null_safe)
     if checkpoint:
         expired = expired.checkpoint(eager=True)
-    return expired.unionByName(insert(expired, staged, as_of))
+    cheap = checkpoint and staged_is_materialized
+    return expired.unionByName(insert(expired, staged, as_of, cheap_inputs=cheap))
 
 
 def history(dim: DataFrame, npi: int | None = None) -> DataFrame:

@@ -189,7 +189,7 @@ def scd2_replay_years(spark: SparkSession, tables_dir: str, first: int = SEED_YE
 
     dim = providers.seed(source(first), _dt.date(first + 2, 5, 1)).checkpoint(eager=True)
     for year in range(first + 1, last + 1):
-        dim = providers.apply(dim, source(year), _dt.date(year + 2, 5, 1))
+        dim = providers.apply(dim, source(year), _dt.date(year + 2, 5, 1), staged_is_materialized=True)
         dim = dim.checkpoint(eager=True)
     run = Run(spark, new_run_dir(spark, "scd2_replay_years"), "scd2_replay_years")
     out = run.write("dim_provider", dim)
