@@ -103,3 +103,23 @@ def test_build_registers_report_views_for_sql(spark, small_dir):
     assert {"null_npi_rate", "negative_drug_cost", "raw_to_staging_row_reconciliation"} <= {r.check_name for r in card}
     assert spark.sql("SELECT count(*) FROM v_yoy_drug_volume").first()[0] > 0
     assert spark.sql("SELECT count(*) FROM v_specialty_brand_ratios").first()[0] > 0
+
+
+def test_reports_do_not_depend_on_partition_count(spark, small_dir):
+    from rxledger.queries import reports
+
+    results = []
+    for parts in ("3", "16"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            results.append((sorted(map(tuple, reports.top_prescribers(spark, small_dir).collect())),
+                            sorted(map(tuple, model_dim_drug(spark, small_dir)))))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
+
+
+def model_dim_drug(spark, tables_dir):
+    from rxledger.plans.warehouse import PrescriberModel
+
+    return PrescriberModel(spark, tables_dir).dim_drug.collect()

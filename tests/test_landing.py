@@ -2,6 +2,8 @@
 
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rxledger.queries.ingest import committed_records, load_new_files
@@ -91,3 +93,29 @@ def test_reading_files_reproduces_lines_and_numbers(spark, small_dir):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, lines.collect()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\tXé')), max_size=6)
+
+
+def _csv_field(value, quote):
+    if value is None:
+        return ""
+    if quote or value == "" or value[:1] == '"' or "," in value or value in ("NULL", "null"):
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+@settings(max_examples=25, deadline=None)
+@given(rows=st.lists(st.tuples(st.lists(_TEXT | st.none(), min_size=22, max_size=22), st.booleans()),
+                     min_size=1, max_size=6))
+def test_parsing_is_an_exact_round_trip(spark, rows):
+    lines = [HEADER] + [",".join(_csv_field(v, q) for v in fields) for fields, q in rows]
+    parsed = landing.parse_records(_lines(spark, {"r.csv": lines})).orderBy("line_no").collect()
+    assert len(parsed) == len(rows)
+
+    def expected(v):
+        return None if v in (None, "", "NULL", "null") else v
+
+    for got, (fields, _) in zip(parsed, rows):
+        assert [got[c] for c in LANDING_COLUMNS] == [expected(v) for v in fields]
