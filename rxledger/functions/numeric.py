@@ -50,6 +50,17 @@ def safe_number(c: str | Column, dtype: str, default: float | int | None = 0) ->
     return F.coalesce(value, F.lit(default).cast(dtype))
 
 
+def _rounded_quotient(num: str | Column, den: str | Column, places: int, scale: int) -> tuple[Column, Column]:
+    """``round(scale * num / den * 10**places)`` half away from zero as a whole
+    number, and the denominator; integer division on ``decimal(38,0)``."""
+    n = _col(num).cast("decimal(38,0)") * F.lit(scale)
+    d = _col(den).cast("decimal(38,0)")
+    twice_den = (F.lit(2) * F.abs(d)).cast("decimal(38,0)")
+    magnitude = (F.lit(2) * F.abs(n) * F.lit(10**places) + F.abs(d)).cast("decimal(38,0)")
+    quotient = F.call_function("div", magnitude, twice_den)
+    return (F.signum(n) * F.signum(d)).cast("bigint") * quotient, d
+
+
 def exact_round_ratio(num: str | Column, den: str | Column, places: int, scale: int = 1) -> Column:
     """``round(scale * num / den, places)`` half away from zero, exactly.
 
@@ -57,25 +68,13 @@ def exact_round_ratio(num: str | Column, den: str | Column, places: int, scale:
     binary or intermediate decimal rounding can move a value across a
     rounding boundary. Returns a double; NULL when ``den`` is NULL or 0.
     """
-    n = _col(num).cast("decimal(38,0)") * F.lit(scale)
-    d = _col(den).cast("decimal(38,0)")
-    unit = 10**places
-    twice_den = (F.lit(2) * F.abs(d)).cast("decimal(38,0)")
-    magnitude = (F.lit(2) * F.abs(n) * F.lit(unit) + F.abs(d)).cast("decimal(38,0)")
-    quotient = F.call_function("div", magnitude, twice_den)
-    signed = (F.signum(n) * F.signum(d)).cast("bigint") * quotient
-    return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(signed / F.lit(float(unit)))
+    signed, d = _rounded_quotient(num, den, places, scale)
+    return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(signed / F.lit(float(10**places)))
 
 
 def exact_round_ratio_decimal(num: str | Column, den: str | Column, places: int, scale: int = 1,
                               dtype: str = "decimal(18,2)") -> Column:
     """As :func:`exact_round_ratio`, returned as an exact decimal ``dtype``."""
-    n = _col(num).cast("decimal(38,0)") * F.lit(scale)
-    d = _col(den).cast("decimal(38,0)")
-    unit = 10**places
-    twice_den = (F.lit(2) * F.abs(d)).cast("decimal(38,0)")
-    magnitude = (F.lit(2) * F.abs(n) * F.lit(unit) + F.abs(d)).cast("decimal(38,0)")
-    quotient = F.call_function("div", magnitude, twice_den)
-    signed = ((F.signum(n) * F.signum(d)).cast("bigint") * quotient).cast("decimal(38,0)")
-    value = (signed / F.lit(unit).cast("decimal(38,0)")).cast(dtype)
+    signed, d = _rounded_quotient(num, den, places, scale)
+    value = (signed.cast("decimal(38,0)") / F.lit(10**places).cast("decimal(38,0)")).cast(dtype)
     return F.when(d.isNull() | (d == 0), F.lit(None).cast(dtype)).otherwise(value)
