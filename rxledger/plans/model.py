@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import display_name, generic_flag
-from rxledger.operators.joins import broadcast_if_small
+from rxledger.operators.joins import broadcast_if_small, salted_join
 from rxledger.operators.keys import assign_keys, next_key
 
 FACT_COLUMNS = (
@@ -69,7 +69,8 @@ def _missing_pairs(pairs: DataFrame, prior: DataFrame) -> DataFrame:
     return p.join(d, cond, "left_anti").select("p.drug_name", "p.generic_name")
 
 
-def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_safe: bool = False) -> DataFrame:
+def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_safe: bool = False,
+               salt_buckets: int | None = None) -> DataFrame:
     """Claims fact: drug surrogate key looked up, provider state and specialty
     copied in.
 
@@ -81,6 +82,8 @@ def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_s
 
     With ``null_safe`` the drug lookup matches NULL names too, so claims
     with a missing brand or generic name keep their place in the fact.
+    ``salt_buckets`` splits every provider id over that many tasks
+    explicitly, for sessions without adaptive skew-join handling.
     """
     drug_side = broadcast_if_small(drugs.select("drug_key", "drug_name", "generic_name"))
     if null_safe:
@@ -89,5 +92,9 @@ def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_s
         with_key = claims.join(d, cond, "inner").drop("__d_name", "__d_generic")
     else:
         with_key = claims.join(drug_side, ["drug_name", "generic_name"], "inner")
-    fact = with_key.join(providers.select("npi", "state", "specialty"), "npi", "inner")
+    provider_side = providers.select("npi", "state", "specialty")
+    if salt_buckets and salt_buckets > 1:
+        fact = salted_join(with_key, provider_side, "npi", salt_buckets)
+    else:
+        fact = with_key.join(provider_side, "npi", "inner")
     return fact.select(*FACT_COLUMNS)

@@ -107,3 +107,20 @@ def test_a_hot_slice_is_spread_over_many_files(spark):
     write_clustered(hot.unionByName(cold), path, ["state", "specialty"], num_files=16)
     sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{path}/*.parquet")]
     assert sum(sizes) == 22000 and len(sizes) >= 10 and max(sizes) < 5000
+
+
+def test_salted_fact_join_equals_the_plain_join(spark, small_dir):
+    from rxledger.operators.joins import salted_join
+    from rxledger.plans import model
+
+    m = PrescriberModel(spark, small_dir)
+    plain = sorted(map(tuple, m.fact_claims.collect()))
+    salted = model.build_fact(m.stage_claims, m.dim_drug, m.dim_provider, salt_buckets=7)
+    assert sorted(map(tuple, salted.collect())) == plain
+    # one key holding most rows, made up for the test
+    big = spark.range(5000).select(F.lit(0).cast("bigint").alias("k"), F.lit(1).alias("v"))
+    small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c")], "k bigint, s string")
+    got = salted_join(big, small, "k", 8)
+    assert got.count() == 10000 and got.filter("s = 'c'").count() == 0
+    per_task = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) > 1
