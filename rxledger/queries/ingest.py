@@ -139,7 +139,12 @@ def load_new_files(spark: SparkSession, lines: DataFrame, history_path: str, lan
     audit.select(F.lit(load_id).alias("load_id"), F.col("file_name").alias("src_file")).write.mode(
         "append"
     ).parquet(f"{landing_root}/_load_commits")
-    append_rows(audit.filter(F.col("row_parsed") > 0), history_path)
+    history = spark.read.parquet(history_path)
+    aligned = audit.select(
+        *[F.col(f.name).cast(f.dataType) if f.name in audit.columns else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in history.schema.fields]
+    )
+    append_rows(aligned, history_path)
     return spark.read.parquet(f"{landing_root}/raw_partd_prescribers/load_id={load_id}")
 
 

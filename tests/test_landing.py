@@ -119,3 +119,34 @@ def test_parsing_is_an_exact_round_trip(spark, rows):
 
     for got, (fields, _) in zip(parsed, rows):
         assert [got[c] for c in LANDING_COLUMNS] == [expected(v) for v in fields]
+
+
+def test_a_header_only_file_is_recorded_as_loaded(spark):
+    # Files made up for the test.
+    root = tempfile.mkdtemp(prefix="rxledger-test-")
+    history = f"{root}/load_history"
+    landing.load_audit(_lines(spark, {"seed.csv": [HEADER, _record("9")]})).write.parquet(history)
+    lines = _lines(spark, {"empty.csv": [HEADER], "one.csv": [HEADER, _record("1")]})
+    load_new_files(spark, lines, history, f"{root}/landing")
+    recorded = {r.file_name: r.status for r in spark.read.parquet(history).collect()}
+    assert recorded == {"seed.csv": "LOADED", "empty.csv": "LOADED", "one.csv": "LOADED"}
+    assert load_new_files(spark, lines, history, f"{root}/landing").count() == 0
+
+
+def test_appended_history_rows_keep_the_history_columns(spark):
+    import glob
+
+    # Load history and files made up for the test.
+    root = tempfile.mkdtemp(prefix="rxledger-test-")
+    history = f"{root}/load_history"
+    spark.createDataFrame(
+        [("old.csv", "RAW_PARTD_PRESCRIBERS", "FAILED", 0, 1, 1, "Unexpected end of record")],
+        "file_name string, table_name string, status string, row_count bigint, row_parsed bigint, "
+        "error_count bigint, first_error string",
+    ).withColumn("loaded_at", F.current_timestamp()).write.parquet(history)
+    load_new_files(spark, _lines(spark, {"old.csv": [HEADER, _record("1")]}), history, f"{root}/landing")
+    schemas = {tuple((f.name, f.dataType.simpleString()) for f in spark.read.parquet(p).schema.fields)
+               for p in glob.glob(f"{history}/*.parquet")}
+    assert len(schemas) == 1
+    rows = {(r.file_name, r.status) for r in spark.read.parquet(history).collect()}
+    assert rows == {("old.csv", "FAILED"), ("old.csv", "LOADED")}
