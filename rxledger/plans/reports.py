@@ -153,3 +153,22 @@ def drug_spend_by_state(fact: DataFrame, drugs: DataFrame) -> DataFrame:
     return named.groupBy("state", "drug_name").agg(
         F.sum("cost").cast(SPEND).alias("total_cost"), F.sum("claims").cast("bigint").alias("total_claims")
     )
+
+
+def provider_spend_share(fact: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each (state, provider name, specialty) group's share of its state's spend.
+
+    State totals come from an aggregation joined back (one row per state,
+    broadcast after a count), not from a window over every group of a state,
+    so a large state is never gathered into one task. The share is rounded
+    half away from zero to 4 places from exact cents; NULL when the state
+    total is 0.
+    """
+    spend = spend_by_provider(fact, providers)
+    totals = spend.groupBy("state").agg(F.sum("total_spend").cast(SPEND).alias("state_spend"))
+    joined = spend.join(broadcast_if_small(totals), spend["state"].eqNullSafe(totals["state"])).drop(totals["state"])
+    cents = F.col("total_spend") * F.lit(100)
+    return joined.select(
+        "state", "provider_name", "specialty", "total_spend", "state_spend",
+        exact_round_ratio(cents, F.col("state_spend") * F.lit(100), 4).alias("spend_share"),
+    )

@@ -155,6 +155,19 @@ GROUP BY f.state, d.drug_name
 """,
 )
 
+PROVIDER_SPEND_SHARE_SQL = with_ctes(
+    {
+        **MODEL_CTES,
+        "spend": """
+SELECT p.state, p.provider_name, p.specialty, CAST(sum(f.total_drug_cost) AS DECIMAL(28,2)) AS total_spend
+FROM fact_claims f JOIN dim_provider p ON f.npi = p.npi GROUP BY p.state, p.provider_name, p.specialty""",
+        "totals": "SELECT state, CAST(sum(total_spend) AS DECIMAL(28,2)) AS state_spend FROM spend GROUP BY state",
+    },
+    "SELECT s.state, s.provider_name, s.specialty, s.total_spend, t.state_spend, "
+    + round_ratio_sql("s.total_spend * 100", "t.state_spend * 100", 4)
+    + " AS spend_share FROM spend s JOIN totals t ON s.state IS NOT DISTINCT FROM t.state",
+)
+
 # Name of the view under which the top-prescriber report is registered.
 TOP_PRESCRIBERS_VIEW = "v_top_10_prescribers_by_state"
 
@@ -250,3 +263,9 @@ def drug_spend_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total cost and claims per state and drug name."""
     m = PrescriberModel(spark, tables_dir)
     return reports.drug_spend_by_state(m.fact_claims, m.dim_drug)
+
+
+def provider_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each provider group's share of its state's drug spend."""
+    m = PrescriberModel(spark, tables_dir)
+    return reports.provider_spend_share(m.fact_claims, m.dim_provider)

@@ -56,6 +56,7 @@ CASES = [
     (quality.fact_loss_check, quality.FACT_LOSS_CHECK_SQL, OPEN_TIME),
     (quality.fact_multiplication_check, quality.FACT_MULTIPLICATION_CHECK_SQL, OPEN_TIME),
     (reports.drug_spend_by_state, reports.DRUG_SPEND_BY_STATE_SQL, ()),
+    (reports.provider_spend_share, reports.PROVIDER_SPEND_SHARE_SQL, ()),
     (quality.dq_scorecard, quality.DQ_SCORECARD_SQL, ()),
     (masking.mask_privileged, masking.MASK_PRIVILEGED_SQL, ()),
     (masking.mask_restricted, masking.MASK_RESTRICTED_SQL, ()),
