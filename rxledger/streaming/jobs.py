@@ -131,26 +131,23 @@ def ingest_stream(spark: SparkSession, arrivals: str, schema, output_root: str,
 
     Arriving files hold landing lines (``src_file, line_no, line``); a line
     parses on its own, so batches may split a source file anywhere. Each
-    batch is written under its batch id with overwrite, so a replayed batch
-    replaces its own output and nothing is loaded twice.
+    table is a Parquet file sink with its own checkpoint, and the sink's
+    metadata log makes its appends exactly-once: readers of the table see
+    only committed batches, and a restart neither skips nor repeats a file.
     """
-    lines = read_arrivals(spark, arrivals, schema, files_per_batch)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        landing.parse_records(batch).write.mode("overwrite").parquet(
-            f"{output_root}/raw_partd_prescribers/batch_id={batch_id}"
-        )
-        landing.rejected_lines(batch).write.mode("overwrite").parquet(
-            f"{output_root}/rejected_lines/batch_id={batch_id}"
+    outputs = {
+        "raw_partd_prescribers": landing.parse_records,
+        "rejected_lines": landing.rejected_lines,
+    }
+    for name, parse in outputs.items():
+        lines = read_arrivals(spark, arrivals, schema, files_per_batch)
+        query = (
+            parse(lines).writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", f"{output_root}/{name}")
+            .option("checkpointLocation", f"{checkpoint}/{name}")
+            .trigger(availableNow=True)
+            .start()
         )
-        batch.unpersist()
-
-    query = (
-        lines.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    return spark.read.parquet(f"{output_root}/raw_partd_prescribers").drop("batch_id")
+        run_available(query)
+    return spark.read.parquet(f"{output_root}/raw_partd_prescribers")

@@ -59,3 +59,21 @@ def test_uncommitted_batches_stay_invisible(spark):
     assert read_maintained(spark, path).count() == 3
     write(spark.range(5).withColumn("id", F.col("id")), 1)
     assert read_maintained(spark, path).count() == 5
+
+
+def test_ingest_stream_loads_each_line_once_across_a_restart(spark):
+    header = ",".join(LANDING_COLUMNS)
+    good = ",".join(["1"] + ["x"] * 21)
+    waves = [
+        [("a.csv", 1, header), ("a.csv", 2, good), ("a.csv", 3, good + ",extra")],
+        [("b.csv", 1, header), ("b.csv", 2, good), ("b.csv", 3, good), ("b.csv", 4, "")],
+    ]
+    base = tempfile.mkdtemp(prefix="rxledger-test-")
+    schema = "src_file string, line_no bigint, line string"
+    for wave in waves:
+        spark.createDataFrame(wave, schema).write.mode("append").parquet(f"{base}/in")
+        records = jobs.ingest_stream(spark, f"{base}/in", spark.read.parquet(f"{base}/in").schema,
+                                     f"{base}/out", f"{base}/chk")
+    assert sorted((r.src_file, r.line_no) for r in records.collect()) == [("a.csv", 2), ("b.csv", 2), ("b.csv", 3)]
+    rejected = spark.read.parquet(f"{base}/out/rejected_lines").collect()
+    assert [(r.src_file, r.line_no) for r in rejected] == [("a.csv", 3)]
