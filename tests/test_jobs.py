@@ -123,3 +123,20 @@ def model_dim_drug(spark, tables_dir):
     from rxledger.plans.warehouse import PrescriberModel
 
     return PrescriberModel(spark, tables_dir).dim_drug.collect()
+
+
+def test_refresh_rerun_changes_nothing_when_sources_agree(spark, small_dir):
+    import tempfile
+
+    from rxledger.operators.layout import published_tables
+    from rxledger.plans import jobs
+    from rxledger.sources.catalog import landed_records
+
+    warehouse = tempfile.mkdtemp(prefix="rxledger-test-")
+    raw = landed_records(spark, small_dir)
+    dim = read_table(spark, small_dir, "provider_history")
+    first = sorted(map(tuple, jobs.refresh(spark, raw, warehouse, 2023, dt.date(2025, 5, 1),
+                                           dimension=dim)["dim_provider"].collect()))
+    second = sorted(map(tuple, jobs.refresh(spark, raw, warehouse, 2023, dt.date(2025, 5, 1))["dim_provider"].collect()))
+    assert first == second
+    assert spark.read.parquet(published_tables(spark, warehouse)["dq_results"]).count() == 2
