@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+import shutil
+import tempfile
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import rxledger
 from rxledger.config import new_run_dir
 
 # The characters between words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -26,3 +31,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def whole_text(column: str) -> Column:
     """The text column with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give executors this package, which their Python functions import; once per application."""
+    sc = spark.sparkContext
+    if any(path.endswith("/rxledger.zip") for path in sc.listFiles):
+        return
+    package = os.path.dirname(os.path.abspath(rxledger.__file__))
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp()), "rxledger")
+    sc.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
+def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
+    """``df.mapInArrow`` with this package at hand on the executors."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(function, schema)

@@ -6,9 +6,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxledger.llm import exact_dedup, mixing, quality_rules
+from rxledger.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, toxicity
 from rxledger.sources.catalog import read_table
 
 
@@ -27,3 +30,32 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-based quality verdict of every document, with cutoffs certified per language."""
     documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     return quality_rules.apply_quality_rules(documents, labels)
+
+
+def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn by how much they resemble texts that people judged clean."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return quality_classifier.score_quality(documents, labels)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score and toxic passages of every document.
+
+    A fifth of the documents, chosen by a checksum of the id, is held out from
+    learning, so that the labels among them measure the scores.
+    """
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = toxicity.score_toxicity(documents, labels.filter(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; by default the environment
+    variable ``TOKENIZER_DIR`` names it.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), path)
