@@ -15,6 +15,8 @@ from rxledger.config import new_run_dir
 # The characters between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
+# Keys that join_by_key broadcasts, with one row each.
+FREQUENT_KEYS = 1000
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -47,3 +49,21 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package at hand on the executors."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def join_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], count_col: str) -> DataFrame:
+    """Left join of ``rows`` with one row per key, in which no key crowds a task.
+
+    ``count_col`` of ``per_key`` says how many of ``rows`` a key has. Of the
+    most frequent keys, ``FREQUENT_KEYS`` are broadcast, so that their rows
+    stay where they are; the others are joined by an ordinary shuffle. ``rows``
+    is read twice and should be materialized.
+    """
+    order = [F.desc(count_col), *keys]
+    frequent = materialize(per_key.filter(F.col(count_col) > 1).orderBy(*order).limit(FREQUENT_KEYS), "frequent_keys")
+    marked = rows.join(F.broadcast(frequent.select(*keys, F.lit(True).alias("__frequent"))), keys, "left")
+    rest = marked.filter(F.col("__frequent").isNull()).drop("__frequent").join(per_key, keys, "left")
+    return (
+        marked.filter(F.col("__frequent")).drop("__frequent").join(F.broadcast(frequent), keys).select(*rest.columns)
+        .unionByName(rest)
+    )

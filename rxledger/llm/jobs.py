@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, toxicity
+from rxledger.llm import exact_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, toxicity
 from rxledger.sources.catalog import read_table
 
 
@@ -59,3 +59,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), path)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
