@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import exact_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, toxicity
+from rxledger.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, toxicity
 from rxledger.sources.catalog import read_table
 
 
@@ -64,3 +64,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that earlier documents have."""
+    return line_dedup.remove_shared_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "removed_lines", "text")
