@@ -6,7 +6,7 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import rxledger
@@ -15,8 +15,10 @@ from rxledger.config import new_run_dir
 # The characters between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
-# Keys that join_by_key broadcasts, with one row each.
+# Keys broadcast with one row each, at most.
 FREQUENT_KEYS = 1000
+# Counters of the sketch that finds them. A key on more than about 4/TRACKED_KEYS of all rows is always found.
+TRACKED_KEYS = 20_000
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -51,6 +53,33 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def with_first(rows: DataFrame, key: str, first: Column) -> DataFrame:
+    """Add the key's smallest ``first`` and its number of rows, ``key_rows``, to every row.
+
+    A Misra-Gries style sketch (``approx_top_k``) names the frequent keys. Their
+    exact results are summed up on the map side and broadcast, so that their
+    rows do not shuffle; those of all other keys do. ``rows`` is read several
+    times and should be materialized.
+    """
+    top = F.expr(f"approx_top_k(`{key}`, {FREQUENT_KEYS}, {TRACKED_KEYS})")
+    candidates = rows.select(F.explode(top).alias("top")).select(F.col("top.item").alias(key))
+    frequent = materialize(
+        rows.join(F.broadcast(candidates), key, "left_semi")
+        .groupBy(key)
+        .agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("key_rows"))
+        .filter("key_rows > 1"),
+        "frequent_keys",
+    )
+    marked = rows.join(F.broadcast(frequent), key, "left")
+    same_key = Window.partitionBy(key)
+    rare = (
+        marked.filter(F.col("key_rows").isNull())
+        .withColumn("first", F.min(first).over(same_key))
+        .withColumn("key_rows", F.count(F.lit(1)).over(same_key))
+    )
+    return marked.filter(F.col("key_rows").isNotNull()).unionByName(rare)
+
+
 def join_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], count_col: str) -> DataFrame:
     """Left join of ``rows`` with one row per key, in which no key crowds a task.
 

@@ -9,15 +9,10 @@ enough for an ordinary shuffle on the digest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.llm.common import materialize, whole_text
-
-# At most this many digests are broadcast (about 100 bytes each).
-FREQUENT_DIGESTS = 1000
-# Counters of the sketch. A digest on more than about 4/TRACKED_DIGESTS of all rows is always found.
-TRACKED_DIGESTS = 20_000
+from rxledger.llm.common import materialize, whole_text, with_first
 
 # Any white space other than one plain space between words.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -39,28 +34,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     empty table gives an empty result.
     """
     digests = materialize(text_digests(docs, id_col, text_col), "text_digests")
-    candidates = digests.select(
-        F.explode(F.expr(f"approx_top_k(digest, {FREQUENT_DIGESTS}, {TRACKED_DIGESTS})")).alias("top")
-    ).select(F.col("top.item").alias("digest"))
-    frequent = materialize(
-        digests.join(F.broadcast(candidates), "digest", "left_semi")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .filter("group_size > 1"),
-        "frequent_texts",
-    )
-    marked = digests.join(F.broadcast(frequent), "digest", "left")
-    same_text = Window.partitionBy("digest")
-    rare = (
-        marked.filter(F.col("group_size").isNull())
-        .withColumn("keep_id", F.min("doc_id").over(same_text))
-        .withColumn("group_size", F.count(F.lit(1)).over(same_text))
-    )
-    grouped = marked.filter(F.col("group_size").isNotNull()).unionByName(rare)
+    grouped = with_first(digests, "digest", F.col("doc_id"))
     return grouped.select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("first").alias("keep_id"),
+        F.col("key_rows").alias("group_size"),
+        (F.col("doc_id") == F.col("first")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, toxicity
+from rxledger.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, passages, quality_classifier, quality_rules, toxicity
 from rxledger.sources.catalog import read_table
 
 
@@ -69,3 +69,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that earlier documents have."""
     return line_dedup.remove_shared_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of at least 50 words that documents repeat from earlier ones."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))

@@ -1,8 +1,9 @@
 """Toxic passages by a linear-chain conditional random field.
 
 The field gives every word the probability of lying in a toxic passage, from
-the word itself, its first letters and its neighbours' state. A document's
-score is the largest of these. People label whole documents, not words, so
+the word itself, its first letters and its neighbours' state. Their sum, the
+expected number of toxic words, is set against the number of words to give the
+document's score. People label whole documents, not words, so
 the labelled words that the field learns from are derived: a word of a toxic
 document is toxic if it, or its beginning, occurs in toxic documents far more
 often than chance allows.
@@ -19,15 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.llm.common import map_batches
-from rxledger.llm.words import Words, hash_spans, mix, pieces, shingles, split_words
+from rxledger.llm.words import Words, hash_spans, mix, pieces, split_words
 
 # The field is fitted on at most this many labelled documents of each kind and length.
-MAX_TOXIC_EXAMPLES = 2_000
-MAX_CLEAN_EXAMPLES = 6_000
+MAX_TOXIC_EXAMPLES = 1_500
+MAX_CLEAN_EXAMPLES = 4_000
 MAX_EXAMPLE_CHARS = 20_000
-MAX_FITTED_DOCUMENTS = 1_000  # of each kind, for the field itself; word evidence uses all examples
+MAX_FITTED_DOCUMENTS = 600  # of each kind, for the field itself; word evidence uses all examples
 PREFIX_BYTES = (4, 5, 6)
-EVIDENCE = 14.0  # how unlikely by chance, as a negative logarithm, a telling word must be
+EVIDENCE = 3.0  # with this margin, 1 corpus in 20 makes one word telling by chance
 STEPS = 40
 SHRINKAGE = 0.5  # how strongly weights without much evidence stay near 0
 LEAST_WEIGHT = 0.05  # features that weigh less are left out of the fitted field
@@ -41,6 +42,16 @@ class Field:
     features: np.ndarray  # sorted hashes
     weights: np.ndarray
     changes: np.ndarray  # [from, to], 0 is clean and 1 is toxic
+    document: np.ndarray  # log odds of a toxic document: constant, per log expected toxic words, per log words
+
+    def word_scores(self, words: Words) -> np.ndarray:
+        """Probability that each word lies in a toxic passage."""
+        return marginals(self.evidence(features(words)), self.changes, words.offsets)
+
+    def document_scores(self, words: Words, word_scores: np.ndarray) -> np.ndarray:
+        """Probability that each text is toxic; 0 without words."""
+        odds = _document_inputs(words, word_scores) @ self.document
+        return np.where(words.counts > 0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0.0)
 
     def evidence(self, hashes: np.ndarray) -> np.ndarray:
         """Summed weights of each word's features; unknown ones weigh nothing."""
@@ -50,6 +61,12 @@ class Field:
         return np.where(self.features[at] == hashes, self.weights[at], 0.0).sum(axis=1)
 
 
+def _document_inputs(words: Words, word_scores: np.ndarray) -> np.ndarray:
+    sums = np.concatenate([[0], np.cumsum(word_scores)])
+    expected = np.maximum(sums[words.offsets[1:]] - sums[words.offsets[:-1]], 0)
+    return np.stack([np.ones(len(expected)), np.log(expected + 0.01), np.log(words.counts + 1.0)], axis=1)
+
+
 def features(words: Words) -> np.ndarray:
     """Hashes of each word without its punctuation, whole and by its first bytes; one row per word."""
     ends = words.ends.copy()
@@ -109,46 +126,41 @@ def marginals(evidence: np.ndarray, changes: np.ndarray, offsets: np.ndarray) ->
     return both[:, 1] / both.sum(axis=1)
 
 
-def copy_groups(words: Words) -> np.ndarray:
-    """A number for each text that most of its near copies share: the rank of its least shingle hash."""
-    hashes, offsets = shingles(words, 5)
-    filled = np.flatnonzero(np.diff(offsets))
-    least = np.zeros(len(words.counts), np.uint64)
-    least[filled] = np.minimum.reduceat(hashes, offsets[filled])
-    return np.unique(least, return_inverse=True)[1]
-
+def derive_labels(rows: np.ndarray, before: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which words of toxic documents are toxic.
 
-def derive_labels(rows: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which words of toxic documents are toxic; ``rows`` numbers the features of each word.
-
-    ``owner`` is each word's document, or its group of copies, which count as
-    one witness, and ``toxic`` the share of toxic labels there. A feature is
-    telling if nearly all documents with it are toxic, and if so many toxic
-    ones are unlikely by chance.
+    ``rows`` numbers the features of each word, ``before`` is a hash of the
+    word before it, and ``toxic`` says if its document is. A feature is telling
+    if it follows many different words in toxic documents, more than chance
+    allows, and hardly any in others. Counting what stands before it, copies of
+    one document are one witness.
     """
-    size = int(rows.max()) + 1
-    seen = np.unique((rows * len(toxic) + owner[:, None]).ravel())
-    n = np.bincount(seen // len(toxic), minlength=size)
-    share = np.bincount(seen // len(toxic), weights=toxic[seen % len(toxic)], minlength=size) / np.maximum(n, 1)
+    size, labels = int(rows.max()) + 1, np.zeros(len(rows), bool)
+    context = (before >> np.uint64(34)).astype(np.int64) << 1 | toxic
     chance = toxic.mean()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        rest = np.nan_to_num((1 - share) * np.log((1 - share) / (1 - chance)))
-        surprise = n * (np.nan_to_num(share * np.log(share / chance), neginf=0.0) + rest)
-    telling = (share > 0.9) & (surprise > EVIDENCE)
-    return telling[rows].any(axis=1) & (toxic[owner] > 0)
+    for column in rows.T:  # one kind of feature at a time, to save memory
+        seen = np.unique(column.astype(np.int64) << 31 | context)
+        feature, hit = seen >> 31, seen & 1
+        n = np.bincount(feature, minlength=size)
+        share = np.bincount(feature, weights=hit, minlength=size) / np.maximum(n, 1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            rest = np.nan_to_num((1 - share) * np.log((1 - share) / (1 - chance)))
+            surprise = n * (np.nan_to_num(share * np.log(share / chance), neginf=0.0) + rest)
+        labels |= ((share > 0.9) & (surprise > np.log(size) + EVIDENCE))[column]
+    return labels & (toxic == 1)
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> Field:
     """Fit the field to documents labelled toxic (1) or not (0), by damped Newton steps on the likelihood."""
     words = split_words(pa.array(texts, pa.large_string()), lower=True)
     if not len(words.starts) or toxic.min() == toxic.max():
-        return Field(np.zeros(0, np.uint64), np.zeros(0), np.array([[0.0, -20.0], [0.0, -20.0]]))
-    used, rows = np.unique(features(words), return_inverse=True)
-    rows = rows.reshape(len(words.starts), -1)
+        return Field(np.zeros(0, np.uint64), np.zeros(0), np.array([[0.0, -20.0], [0.0, -20.0]]), np.array([-20.0, 0, 0]))
+    hashes = features(words)
+    used = np.unique(np.concatenate([np.unique(column) for column in hashes.T]))
+    rows = np.stack([np.searchsorted(used, column).astype(np.int32) for column in hashes.T], axis=1)
+    del hashes
     owner = np.repeat(np.arange(len(texts)), words.counts)
-    group = copy_groups(words)
-    group_toxic = np.bincount(group, weights=toxic) / np.bincount(group)
-    labels = derive_labels(rows, group[owner], group_toxic) & (toxic[owner] == 1)
+    labels = derive_labels(rows, np.concatenate([words.hashes[:1], words.hashes[:-1]]), toxic[owner])
     chosen = np.zeros(len(texts), bool)
     for kind in (0, 1):
         chosen[np.flatnonzero(toxic == kind)[:MAX_FITTED_DOCUMENTS]] = True
@@ -166,7 +178,26 @@ def fit(texts: list[str], toxic: np.ndarray) -> Field:
         slope = total(labels - probability) - SHRINKAGE * weights
         weights += slope / (total(probability * (1 - probability)) + SHRINKAGE) / rows.shape[1]
     known = np.abs(weights) > LEAST_WEIGHT
-    return Field(used[known], weights[known], changes)
+    field = Field(used[known], weights[known], changes, np.zeros(3))
+    inputs = []
+    for i in range(0, len(texts), 200):
+        part = split_words(pa.array(texts[i : i + 200], pa.large_string()), lower=True, hashed=False)
+        inputs.append(_document_inputs(part, field.word_scores(part)))
+    field.document = _logistic(np.concatenate(inputs), toxic)
+    return field
+
+
+def _logistic(inputs: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Weights of a slightly shrunk logistic regression, by Newton's method."""
+    weights, shrink = np.zeros(inputs.shape[1]), 0.1 * np.eye(inputs.shape[1])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+        slope = inputs.T @ (hits - chance) - shrink @ weights
+        step = np.linalg.solve((inputs * (chance * (1 - chance))[:, None]).T @ inputs + shrink, slope)
+        weights += step * min(1.0, 2 / np.abs(step).max())
+    return weights
+
+
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, toxic_col: str) -> DataFrame:
@@ -226,13 +257,9 @@ def score_toxicity(
         for batch in batches:
             for part in pieces(batch, "text"):
                 words = split_words(part.column(1), lower=True, hashed=False)
-                toxic = marginals(field.evidence(features(words)), field.changes, words.offsets)
-                best = np.zeros(part.num_rows)
-                filled = np.flatnonzero(words.counts)
-                if len(filled):
-                    best[filled] = np.maximum.reduceat(toxic, words.offsets[filled])
+                toxic = field.word_scores(words)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(best), pa.array(_spans(words, toxic >= 0.5), span)],
+                    [part.column(0), pa.array(field.document_scores(words, toxic)), pa.array(_spans(words, toxic >= 0.5), span)],
                     names=["doc_id", "score", "spans"],
                 )
 
