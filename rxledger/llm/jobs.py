@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, passages, quality_classifier, quality_rules, toxicity
+from rxledger.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, passages, quality_classifier, quality_rules, secrets, toxicity
 from rxledger.sources.catalog import read_table
 
 
@@ -74,3 +74,20 @@ def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of at least 50 words that documents repeat from earlier ones."""
     return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the base kinds, a checksum of their spans, and all spans."""
+    base = [rule.kind for rule in secrets.BASE_RULES]
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, base),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
