@@ -7,10 +7,11 @@ maxima, and equal registers become likelier the more two sets overlap.
 
 Documents that agree in a whole band of registers are compared: first the two
 sketches, by the overlap that makes their registers likeliest, then the full
-sets. Every document of a band's group is compared with the group's smallest
-id, not with every other. Only where this leaves a group in several components
-are its members compared across components, and only those pairs whose
-distances to that smallest id allow a link.
+sets. A group of such documents is not compared pair by pair. In each round one
+member is compared with all others, which joins most of them, and the next one
+comes from a component that is still apart. When a round finds no more links,
+the members still apart are compared across components, as far as their
+distances to the last member allow a link at all.
 """
 
 from __future__ import annotations
@@ -165,22 +166,26 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(both, count, "a bigint, b bigint, shared bigint, joint bigint")
 
 
-def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
+def _with_component(rows: DataFrame, components: DataFrame | None, column: str) -> DataFrame:
+    """Add the component of the id in ``column``; an id without links is one of its own."""
+    if components is None:
+        return rows.withColumn(f"c_{column}", F.col(column))
+    found = components.select(F.col("id").alias(column), F.col("component").alias(f"c_{column}"))
+    return rows.join(found, column, "left").withColumn(f"c_{column}", F.coalesce(f"c_{column}", column))
+
+
+def _across_components(members: DataFrame, components: DataFrame | None) -> DataFrame:
     """Pairs of one band that are in different components and may be linked.
 
-    ``members`` has ``band``, ``a`` (the band's smallest id), ``b`` and
-    ``distance`` (null if it is known only to exceed ``UNCOMPARED``). Linked
-    sets differ by at most ``REACH``, so by the triangle inequality their
-    distances to ``a`` do too. Members are joined by steps of that distance,
-    and one side holds only those outside the component of ``a``.
+    ``members`` has ``band``, ``a`` (one member of the band), ``b`` and the
+    ``distance`` of the two (null if it is known only to exceed
+    ``UNCOMPARED``). Linked sets differ by at most ``REACH``, so by the triangle
+    inequality their distances to ``a`` do too. Members are joined by steps of
+    that distance, and one side holds only those outside the component of ``a``.
     """
-    def component(rows: DataFrame, column: str) -> DataFrame:
-        found = components.select(F.col("id").alias(column), F.col("component").alias(f"c_{column}"))
-        return rows.join(found, column, "left").withColumn(f"c_{column}", F.coalesce(f"c_{column}", column))
-
     step = F.coalesce(F.floor(F.col("distance") / STEP), F.lit(-1)).cast("int")
     placed = materialize(
-        component(component(members, "b"), "a").select("band", F.col("b").alias("id"), F.col("c_b").alias("component"),
+        _with_component(_with_component(members, components, "b"), components, "a").select("band", F.col("b").alias("id"), F.col("c_b").alias("component"),
                                                        (F.col("c_a") != F.col("c_b")).alias("outside"), step.alias("step")),
         "placed_members",
     )
@@ -221,29 +226,48 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "different_sets",
     )
     members = materialize(bands(different), "bands")
-    groups = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    with_first = materialize(
-        join_by_key(members, materialize(groups, "band_groups"), ["band"], "n").filter("a < doc_id")
-        .select("band", "a", F.col("doc_id").alias("b")),
-        "band_members",
-    )
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    apart = materialize(members.join(sizes, "band").select("band", "doc_id"), "band_members")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    # All texts move once, whatever the number of candidates.
+    candidates = materialize(
+        texts.join(apart.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "candidate_texts"
+    )
 
     def compare(pairs: DataFrame) -> DataFrame:
-        likely = materialize(_likely(pairs, different), "likely_pairs")
-        ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        candidates = materialize(texts.join(ids, "doc_id", "left_semi"), "candidate_texts")
-        return materialize(_compare(likely, candidates), "compared_pairs")
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return materialize(_compare(materialize(_likely(ordered, different), "likely_pairs"), candidates), "compared_pairs")
 
     linked = F.expr(f"100 * shared >= {PERCENT} * joint")
-    compared = compare(with_first.select("a", "b").distinct())
-    links = compared.filter(linked).select("a", "b")
-    components = connected_components(links)
-    distances = with_first.join(compared.select("a", "b", (1 - F.col("shared") / F.col("joint")).alias("distance")), ["a", "b"], "left")
-    missed = materialize(_across_components(distances, components), "pairs_across_components")
-    if not missed.isEmpty():
-        more = compare(missed).filter(linked).select("a", "b")
-        components = connected_components(links.unionByName(more))
+    links, components = None, None
+    while True:
+        members = _with_component(apart, components, "doc_id")
+        # One member of the component with the largest number, of every band with several components.
+        chosen = materialize(
+            members.groupBy("band")
+            .agg(F.min(F.struct(-F.col("c_doc_id"), "doc_id"))["doc_id"].alias("a"), F.count(F.lit(1)).alias("n"),
+                 (F.min("c_doc_id") < F.max("c_doc_id")).alias("several"))
+            .filter("several").drop("several"),
+            "chosen_members",
+        )
+        apart = materialize(
+            join_by_key(apart, chosen, ["band"], "n").filter("a <> doc_id").select("band", "a", F.col("doc_id").alias("b")),
+            "members_apart",
+        )
+        compared = compare(apart)
+        joined = compared.filter(linked).select("a", "b")
+        for side in ("a", "b"):
+            joined = _with_component(joined, components, side)
+        found = materialize(joined.filter("c_a <> c_b").select("a", "b"), "joining_links")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        components = connected_components(links)
+        apart = apart.select("band", F.col("b").alias("doc_id"))
+    near = compared.select("a", "b", (1 - F.col("shared") / F.col("joint")).alias("distance"))
+    both_ways = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
+    rest = compare(_across_components(apart.join(both_ways, ["a", "b"], "left"), components)).filter(linked).select("a", "b")
+    components = connected_components(rest if links is None else links.unionByName(rest))
     reached = components.select(F.col("id").alias("class_id"), "component")
     named = materialize(
         classes.join(reached, "class_id", "left")
