@@ -3,9 +3,8 @@
 Measures arrive as text. A value counts as a number only when, trimmed of
 spaces, it is a plain decimal: optional sign, digits, optional fraction,
 optional exponent. Everything else (``*``, ``1,234``, ``NaN``, ``$12.00``,
-``12d``, a trailing tab) is treated as missing. Parsing goes through
-``decimal(38,18)``, which is exact for every value that fits the target
-types, and rounding is half away from zero.
+``12d``, a trailing tab or line break) is treated as missing. A value is
+rounded once, from all its digits, half away from zero.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _WIDE = "decimal(38,18)"
 
 
@@ -40,11 +39,8 @@ def safe_number(c: str | Column, dtype: str, default: float | int | None = 0) ->
         parsed = trimmed.try_cast("double")
         value = F.when(valid & ~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf"))), parsed)
     else:
-        wide = trimmed.try_cast(_WIDE)
-        scale = 0
-        if dtype.startswith("decimal"):
-            scale = int(dtype.split(",")[1].rstrip(") "))
-        value = F.when(valid, F.round(wide, scale).try_cast(dtype))
+        scale = int(dtype.split(",")[1].rstrip(") ")) if dtype.startswith("decimal") else 0
+        value = F.when(valid, trimmed.try_cast(f"decimal(38,{scale})").try_cast(dtype))
     if default is None:
         return value
     return F.coalesce(value, F.lit(default).cast(dtype))

@@ -1,35 +1,10 @@
-"""Join helpers with an explicit size check before any broadcast."""
+"""Joins that spread a hot key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it holds at most this many rows;
-# beyond it the join is left to a shuffle (and to adaptive execution, which
-# can still switch to a broadcast from measured stage sizes).
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when a row count proves it small, else ``df``.
-
-    Meant for materialized dimension tables, where counting reads metadata
-    or a small file set.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def attach(df: DataFrame, dim: DataFrame, on: str, current_only: bool = False,
-           current_col: str = "is_current") -> DataFrame:
-    """Inner join ``df`` to every matching ``dim`` row on the natural key.
-
-    With ``current_only`` the dimension is first reduced to its current rows.
-    Each ``df`` row appears once per matching dimension row.
-    """
-    side = dim.filter(F.col(current_col)) if current_only else dim
-    return df.join(side, on, "inner")
-
 
 def salted_join(big: DataFrame, small: DataFrame, on: str | list[str], buckets: int) -> DataFrame:
     """Inner equi-join that splits every key of ``big`` over ``buckets`` tasks.

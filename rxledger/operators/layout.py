@@ -13,24 +13,12 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path``, replacing what was there.
-
-    Refuses to overwrite a folder the same plan reads from, since Spark
-    would delete the input before reading it.
-    """
-    target = path.rstrip("/")
-    for source in df.inputFiles():
-        if source.replace("file://", "").replace("file:", "").startswith(target.replace("file:", "")):
-            raise ValueError(f"refusing to overwrite {path}: the plan reads from it")
-    df.write.mode("overwrite").parquet(path)
-
-
 def append_rows(df: DataFrame, path: str, defaults: dict[str, Column] | None = None) -> None:
     """Append ``df`` to the table at ``path``; missing columns take ``defaults``."""
     if defaults:
@@ -82,17 +70,6 @@ def clustered_file_count(rows: int, rows_per_file: int = 4_000_000, min_files: i
     return max(min_files, -(-rows // rows_per_file))
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table pinned to exactly the files it has now.
-
-    Jobs deriving several tables from the result never see files added to
-    the folder in the meantime, so every table comes from one snapshot.
-    """
-    current = spark.read.parquet(path)
-    files = current.inputFiles()
-    return spark.read.schema(current.schema).parquet(*files) if files else current
-
-
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -105,7 +82,12 @@ RUN_LOG_SCHEMA = T.StructType(
 
 
 class Run:
-    """One run of a job: tables are written into its folder, then published."""
+    """One run of a job: tables are written into its folder, then published.
+
+    A run starts from the newest published one. If another is published
+    meanwhile, its own publication fails, since it would hide tables it has
+    not seen.
+    """
 
     def __init__(self, spark: SparkSession, warehouse: str, job: str):
         self.spark = spark
@@ -114,13 +96,14 @@ class Run:
         self.run_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         self.folder = f"{self.warehouse}/runs/{self.run_id}"
         self.tables: dict[str, str] = {}
+        self.based_on = _newest_run(_run_log(spark, self.warehouse))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return it read back."""
-        replace_table(df, self.path(name))
+        df.write.parquet(self.path(name))
         self.tables[name] = self.path(name)
         return self.spark.read.parquet(self.path(name))
 
@@ -135,26 +118,37 @@ class Run:
 
     def publish(self) -> None:
         """Make every table of the run visible together (one log append)."""
+        if _newest_run(_run_log(self.spark, self.warehouse)) != self.based_on:
+            raise RuntimeError(f"another run was published in {self.warehouse} since this one started; run it again")
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(self.run_id, self.job, name, path, now) for name, path in sorted(self.tables.items())]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.warehouse}/run_log"
         )
+        self.based_on = self.run_id
 
 
-def published_tables(spark: SparkSession, warehouse: str, job: str | None = None) -> dict[str, str]:
-    """Table paths of the newest published run (of ``job`` if given); {} if none."""
-    log_path = f"{warehouse.rstrip('/')}/run_log"
+def _run_log(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """The log of published runs, or None before the first one."""
     try:
-        log = spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
-    except Exception as err:  # the log does not exist before the first publication
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
+        return spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{warehouse.rstrip('/')}/run_log")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
         raise
+
+
+def _newest_run(log: DataFrame | None) -> str | None:
+    """Id of the run published last."""
+    return None if log is None else log.agg(F.max_by("run_id", F.struct("published_at", "run_id"))).first()[0]
+
+
+def published_tables(spark: SparkSession, warehouse: str, job: str | None = None) -> dict[str, str]:
+    """Table paths of the run published last (of ``job`` if given); {} if none."""
+    log = _run_log(spark, warehouse)
+    if log is None:
+        return {}
     if job is not None:
         log = log.filter(F.col("job") == job)
-    newest = log.agg(F.max("run_id")).first()[0]
-    if newest is None:
-        return {}
-    rows = log.filter(F.col("run_id") == newest).select("table_name", "path").collect()
+    rows = log.filter(F.col("run_id") == F.lit(_newest_run(log))).select("table_name", "path").collect()
     return {r["table_name"]: r["path"] for r in rows}

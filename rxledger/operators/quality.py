@@ -123,12 +123,6 @@ def scorecard(log: DataFrame) -> DataFrame:
     return latest_per_key(log.select(*CHECK_COLUMNS), ["check_name"], order, largest=False)
 
 
-def run_timestamp(log: DataFrame) -> Column:
-    """A run time later than every timestamp already in ``log``: now, or one
-    microsecond past the latest logged time if that is not earlier."""
-    latest = log.agg(F.max("checked_at")).first()[0]
-    now = F.current_timestamp()
-    if latest is None:
-        return now
-    after = F.lit(latest).cast("timestamp") + F.expr("INTERVAL 1 MICROSECOND")
-    return F.greatest(now, after)
+def run_time() -> Column:
+    """The clock time of this run, fixed when called."""
+    return F.lit(_dt.datetime.now()).cast("timestamp")

@@ -3,9 +3,8 @@
 Both write every table of a run into a fresh run folder and publish the run
 last (see :mod:`rxledger.operators.layout`), so a failure leaves the previous
 published run as it was. Each layer is written once and read back, so the
-landed text is parsed once. Callers pass the landing table pinned to its
-current files (:func:`rxledger.operators.layout.read_snapshot`), so every
-table derives from one snapshot.
+landed text is parsed once. A DataFrame keeps the files it found when it was
+created, so all tables of a run derive from one snapshot of the landing table.
 """
 
 from __future__ import annotations
@@ -31,14 +30,6 @@ REPORT_VIEWS = {
 }
 
 
-def _stamp_after(log: DataFrame) -> _dt.datetime:
-    latest = log.agg(F.max("checked_at")).first()[0]
-    stamp = _dt.datetime.now()
-    if latest is not None and latest >= stamp:
-        stamp = latest + _dt.timedelta(microseconds=1)
-    return stamp
-
-
 def full_build(spark: SparkSession, raw: DataFrame, warehouse: str, quality_log: DataFrame | None = None,
                run_date: _dt.date | None = None, fact_files: int | None = None) -> dict[str, DataFrame]:
     """Landed records to staging, dimensions, clustered fact, views and checks.
@@ -60,7 +51,7 @@ def full_build(spark: SparkSession, raw: DataFrame, warehouse: str, quality_log:
 
     m = PrescriberModel(spark, warehouse, raw=landed)
     log = quality_log.select(*quality.CHECK_COLUMNS) if quality_log is not None else None
-    stamp = F.lit(_stamp_after(log) if log is not None else _dt.datetime.now()).cast("timestamp")
+    stamp = quality.run_time()
     checks = (
         quality.null_rate(stg_providers, "npi", "null_npi_rate", "staging", checked_at=stamp)
         .unionByName(quality.no_violations(fact, F.col("total_drug_cost") < 0, "negative_drug_cost", "fact",
@@ -116,7 +107,7 @@ def refresh(spark: SparkSession, raw: DataFrame, warehouse: str, year: int, as_o
     source = staging.stage_providers_for_year(raw, year)
     dim = run.write("dim_provider", providers.apply(dimension, source, as_of))
     log = quality_log.select(*quality.CHECK_COLUMNS) if quality_log is not None else None
-    stamp = F.lit(_stamp_after(log) if log is not None else _dt.datetime.now()).cast("timestamp")
+    stamp = quality.run_time()
     check = quality.reconcile(raw, stg_claims, "raw_to_staging_row_reconciliation", "staging", checked_at=stamp)
     dq = run.write("dq_results", check if log is None else log.unionByName(check))
     run.publish()

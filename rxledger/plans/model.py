@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import display_name, generic_flag
-from rxledger.operators.joins import broadcast_if_small, salted_join
+from rxledger.operators.joins import salted_join
 from rxledger.operators.keys import assign_keys, next_key
 
 FACT_COLUMNS = (
@@ -76,16 +76,15 @@ def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_s
 
     A claim joins the drug row with both names equal and non-NULL (claims
     with a NULL name drop out) and every ``providers`` row with its npi, so
-    it appears once per matching provider row. The drug side is broadcast
-    only after a row count proves it small; the provider side is joined by
-    shuffle, where adaptive execution splits a skewed hot id.
+    it appears once per matching provider row. Spark chooses both joins from
+    measured sizes, and adaptive execution splits a skewed hot id.
 
     With ``null_safe`` the drug lookup matches NULL names too, so claims
     with a missing brand or generic name keep their place in the fact.
     ``salt_buckets`` splits every provider id over that many tasks
     explicitly, for sessions without adaptive skew-join handling.
     """
-    drug_side = broadcast_if_small(drugs.select("drug_key", "drug_name", "generic_name"))
+    drug_side = drugs.select("drug_key", "drug_name", "generic_name")
     if null_safe:
         d = drug_side.withColumnsRenamed({"drug_name": "__d_name", "generic_name": "__d_generic"})
         cond = claims["drug_name"].eqNullSafe(d["__d_name"]) & claims["generic_name"].eqNullSafe(d["__d_generic"])

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.numeric import exact_round_ratio
-from rxledger.operators.joins import broadcast_if_small
 from rxledger.operators.periods import period_change
 from rxledger.operators.ranking import groups_over, top_n_dense
 
@@ -30,6 +29,19 @@ def spend_by_provider(fact: DataFrame, providers: DataFrame, extra_keys: Sequenc
     )
 
 
+def staged_spend(claims: DataFrame, providers: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """What the claims fact would sum to per npi (and ``extra_keys``), without building it.
+
+    The fact drops claims that lack a drug name and holds the others once per
+    provider row of their id. Claims are summed per id first, on the map side,
+    so that an id on a large share of them is never gathered into one task.
+    """
+    named = claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull())
+    per_npi = named.groupBy("npi", *extra_keys).agg(F.sum("total_drug_cost").alias("cost"))
+    rows = providers.groupBy("npi").agg(F.count(F.lit(1)).alias("rows"))
+    return per_npi.join(rows, "npi").select("npi", *extra_keys, (F.col("cost") * F.col("rows")).cast(SPEND).alias("total_drug_cost"))
+
+
 def top_prescribers(fact: DataFrame, providers: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` prescribers by spend per state, dense-ranked, ties kept."""
     spend = spend_by_provider(fact, providers)
@@ -51,7 +63,7 @@ def rank_overflow(top: DataFrame, n: int = 10) -> DataFrame:
 
 def _claims_by_flag(fact: DataFrame, drugs: DataFrame, group: Sequence[str]) -> DataFrame:
     per_drug = fact.groupBy(*group, "drug_key").agg(F.sum("claim_count").alias("claims"))
-    flagged = per_drug.join(broadcast_if_small(drugs.select("drug_key", "is_generic")), "drug_key")
+    flagged = per_drug.join(drugs.select("drug_key", "is_generic"), "drug_key")
     return flagged.groupBy(*group).agg(
         F.sum(F.when(F.col("is_generic") == "N", F.col("claims")).otherwise(F.lit(0))).cast("bigint").alias("brand_claims"),
         F.sum(F.when(F.col("is_generic") == "Y", F.col("claims")).otherwise(F.lit(0))).cast("bigint").alias("generic_claims"),
@@ -80,7 +92,7 @@ def brand_ratio_leaders(ratios: DataFrame, min_claims: int = 100, k: int = 15) -
 def yearly_claims(fact: DataFrame, drugs: DataFrame) -> DataFrame:
     """Claims per (drug name, reporting year)."""
     per_key = fact.groupBy("drug_key", "reporting_year").agg(F.sum("claim_count").alias("claims"))
-    named = per_key.join(broadcast_if_small(drugs.select("drug_key", "drug_name")), "drug_key")
+    named = per_key.join(drugs.select("drug_key", "drug_name"), "drug_key")
     return named.groupBy("drug_name", "reporting_year").agg(F.sum("claims").cast("bigint").alias("total_claims"))
 
 
@@ -127,14 +139,19 @@ def slice_totals(fact: DataFrame, state: str, specialty: str, year: int | None =
     )
 
 
-def star_detail(fact: DataFrame, providers: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Fact rows with provider name, specialty and state and the drug's name
-    and generic flag; one row per (fact row, provider row) pair."""
-    with_drug = fact.select("npi", "drug_key", "claim_count", "total_drug_cost").join(
-        broadcast_if_small(drugs.select("drug_key", "drug_name", "is_generic")), "drug_key"
+def star_detail(claims: DataFrame, providers: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Each fact row with the name, specialty and state of each provider row of its id, and the drug's name and flag.
+
+    The fact holds a claim once per provider row of its id, so the claim meets
+    every provider row that many times. Repeating the provider rows leaves one
+    join on the id, the last step, which adaptive execution can split.
+    """
+    rows = providers.groupBy("npi").agg(F.count(F.lit(1)).cast("int").alias("rows"))
+    repeated = providers.join(rows, "npi").select(
+        "npi", "provider_name", "specialty", "state", F.explode(F.array_repeat(F.lit(0), F.col("rows"))).alias("copy")
     )
-    joined = with_drug.join(providers.select("npi", "provider_name", "specialty", "state"), "npi")
-    return joined.select(
+    named = claims.join(drugs.select("drug_name", "generic_name", "is_generic"), ["drug_name", "generic_name"])
+    return named.join(repeated, "npi").select(
         "provider_name", "specialty", "state", "drug_name", "is_generic", "claim_count", "total_drug_cost"
     )
 
@@ -149,7 +166,7 @@ def drug_spend_by_state(fact: DataFrame, drugs: DataFrame) -> DataFrame:
     per_key = fact.groupBy("state", "drug_key").agg(
         F.sum("total_drug_cost").alias("cost"), F.sum("claim_count").alias("claims")
     )
-    named = per_key.join(broadcast_if_small(drugs.select("drug_key", "drug_name")), "drug_key")
+    named = per_key.join(drugs.select("drug_key", "drug_name"), "drug_key")
     return named.groupBy("state", "drug_name").agg(
         F.sum("cost").cast(SPEND).alias("total_cost"), F.sum("claims").cast("bigint").alias("total_claims")
     )
@@ -158,15 +175,14 @@ def drug_spend_by_state(fact: DataFrame, drugs: DataFrame) -> DataFrame:
 def provider_spend_share(fact: DataFrame, providers: DataFrame) -> DataFrame:
     """Each (state, provider name, specialty) group's share of its state's spend.
 
-    State totals come from an aggregation joined back (one row per state,
-    broadcast after a count), not from a window over every group of a state,
+    State totals come from an aggregation joined back (one row per state), not from a window over every group of a state,
     so a large state is never gathered into one task. The share is rounded
     half away from zero to 4 places from exact cents; NULL when the state
     total is 0.
     """
     spend = spend_by_provider(fact, providers)
     totals = spend.groupBy("state").agg(F.sum("total_spend").cast(SPEND).alias("state_spend"))
-    joined = spend.join(broadcast_if_small(totals), spend["state"].eqNullSafe(totals["state"])).drop(totals["state"])
+    joined = spend.join(totals, spend["state"].eqNullSafe(totals["state"])).drop(totals["state"])
     cents = F.col("total_spend") * F.lit(100)
     return joined.select(
         "state", "provider_name", "specialty", "total_spend", "state_spend",

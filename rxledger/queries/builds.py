@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.config import new_run_dir
 from rxledger.plans import jobs
-from rxledger.operators.layout import read_snapshot
-from rxledger.sources.catalog import read_table, table_path
+from rxledger.sources.catalog import landed_records, read_table
 
 
 def full_build(spark: SparkSession, tables_dir: str, run_date: _dt.date | None = None) -> DataFrame:
     """Run the whole initial build into a new warehouse; return its fact table."""
     tables = jobs.full_build(
         spark,
-        read_snapshot(spark, table_path(tables_dir, "partd_raw")),
+        landed_records(spark, tables_dir),
         new_run_dir(spark, "full_build"),
         quality_log=read_table(spark, tables_dir, "dq_results"),
         run_date=run_date,
@@ -25,13 +24,17 @@ def full_build(spark: SparkSession, tables_dir: str, run_date: _dt.date | None =
 
 
 def refresh_run(spark: SparkSession, tables_dir: str, year: int = 2023,
-                as_of: _dt.date = _dt.date(2025, 5, 1)) -> DataFrame:
-    """Refresh a warehouse seeded with the published provider dimension;
-    return the new dimension."""
+                as_of: _dt.date = _dt.date(2025, 5, 1), warehouse: str | None = None) -> DataFrame:
+    """Refresh ``warehouse`` and return its new provider dimension.
+
+    The dimension and log last published there are continued. A warehouse
+    without any, or a new one if none is given, starts from ``provider_history``
+    and ``dq_results``.
+    """
     tables = jobs.refresh(
         spark,
-        read_snapshot(spark, table_path(tables_dir, "partd_raw")),
-        new_run_dir(spark, "refresh_run"),
+        landed_records(spark, tables_dir),
+        warehouse or new_run_dir(spark, "refresh_run"),
         year,
         as_of,
         dimension=read_table(spark, tables_dir, "provider_history"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,17 +104,21 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ingest_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load only files the load history does not show as loaded.
 
-    The new records are appended to the landing table, rejected lines are
-    quarantined, and one audit row per loaded file is appended to the
-    history, so running again loads nothing.
+    ``state_dir`` keeps the history and the landing table from run to run, so
+    a second run on the same files loads nothing. A new state starts from the
+    ``load_history`` table. Rejected lines are quarantined, and one audit row
+    per loaded file is appended to the history.
     """
-    history_path = f"{new_run_dir(spark, 'ingest_incremental')}/load_history"
-    read_table(spark, tables_dir, "load_history").write.mode("overwrite").parquet(history_path)
-    landing_root = history_path.rsplit("/", 1)[0] + "/landing"
-    return load_new_files(spark, _lines(spark, tables_dir), history_path, landing_root)
+    state = (state_dir or new_run_dir(spark, "ingest_incremental")).rstrip("/")
+    history_path = f"{state}/load_history"
+    try:
+        spark.read.parquet(history_path)
+    except AnalysisException:
+        read_table(spark, tables_dir, "load_history").write.parquet(history_path)
+    return load_new_files(spark, _lines(spark, tables_dir), history_path, f"{state}/landing")
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, history_path: str, landing_root: str) -> DataFrame:
@@ -161,9 +166,9 @@ def landing_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.header_check(_lines(spark, tables_dir))
 
 
-def load_history_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load attempts of the landing table in the two hours up to the latest one."""
-    return recent_loads(read_table(spark, tables_dir, "load_history"))
+def load_history_recent(spark: SparkSession, tables_dir: str, until: _dt.datetime | None = None) -> DataFrame:
+    """Load attempts of the landing table in the two hours up to ``until``, by default the latest one."""
+    return recent_loads(read_table(spark, tables_dir, "load_history"), until)
 
 
 def load_history_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxledger.config import new_run_dir
-from rxledger.operators.layout import Run, clustered_file_count
+from rxledger.operators.layout import Run, clustered_file_count, published_tables
 from rxledger.plans import reports
 from rxledger.plans.warehouse import PrescriberModel
 from rxledger.queries.model import MODEL_CTES
@@ -43,11 +44,18 @@ def clustered_write(spark: SparkSession, tables_dir: str, num_files: int | None
     return out
 
 
-def clustered_slice(spark: SparkSession, tables_dir: str, state: str = "NY",
-                    specialty: str = "Internal Medicine", year: int | None = None) -> DataFrame:
-    """Total cost and claims of one (state, specialty) slice, read from the
-    clustered layout so the scan skips files outside the slice."""
-    run = Run(spark, new_run_dir(spark, "clustered_slice"), "clustered_slice")
-    clustered = write_clustered_fact(spark, PrescriberModel(spark, tables_dir), run)
-    run.publish()
-    return reports.slice_totals(clustered, state, specialty, year)
+def clustered_slice(spark: SparkSession, tables_dir: str, state: str = "NY", specialty: str = "Internal Medicine",
+                    year: int | None = None, warehouse: str | None = None) -> DataFrame:
+    """Total cost and claims of one (state, specialty) slice of the fact.
+
+    Reads the clustered fact published in ``warehouse``, where the scan skips
+    files outside the slice. Without a warehouse, the slice's providers are
+    chosen first and only their claims are joined; nothing is written.
+    """
+    if warehouse is not None:
+        fact = spark.read.parquet(published_tables(spark, warehouse)["fct_claims"])
+        return reports.slice_totals(fact, state, specialty, year)
+    m = PrescriberModel(spark, tables_dir)
+    providers = m.dim_provider.filter((F.col("state") == state) & (F.col("specialty") == specialty))
+    claims = m.stage_claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull())
+    return reports.slice_totals(claims.join(providers, "npi"), state, specialty, year)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.config import new_run_dir
+from rxledger.config import new_run_dir, shared_dir
 from rxledger.operators import quality
 from rxledger.operators.layout import append_rows
 from rxledger.plans.warehouse import PrescriberModel
@@ -150,27 +148,28 @@ def dq_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_checks(spark: SparkSession, m: PrescriberModel, log_path: str) -> DataFrame:
-    """Run the three standard checks and append them, timestamped, to the log at
-    ``log_path``; return the appended rows. The run time is later than every
-    time already logged, and earlier rows are never rewritten."""
-    log = spark.read.parquet(log_path)
-    latest = log.agg(F.max("checked_at")).first()[0]
-    stamp = _dt.datetime.now()
-    if latest is not None and latest >= stamp:
-        stamp = latest + _dt.timedelta(microseconds=1)
-    checked_at = F.lit(stamp).cast("timestamp")
+    """Run the three standard checks, append them with the time of the run to
+    the log at ``log_path``, and return the appended rows. Earlier rows are
+    never rewritten."""
+    now = quality.run_time()
+    shared_dir(spark)
     rows = (
-        null_rate_check(m, checked_at)
-        .unionByName(negative_cost_check(m, checked_at=checked_at))
-        .unionByName(reconciliation_check(m, checked_at=checked_at))
+        null_rate_check(m, now)
+        .unionByName(negative_cost_check(m, checked_at=now))
+        .unionByName(reconciliation_check(m, checked_at=now))
+        .coalesce(1)
+        .checkpoint()
     )
-    append_rows(rows.coalesce(1), log_path)
-    return spark.read.parquet(log_path).filter(F.col("checked_at") == checked_at)
+    append_rows(rows, log_path)
+    return rows
+
 
+def dq_log(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+    """Append the three standard checks to the quality log at ``log_path``.
 
-def dq_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the three standard checks to a quality log seeded from ``dq_results``."""
-    log_path = f"{new_run_dir(spark, 'dq_log')}/dq_results"
-    seed = read_table(spark, tables_dir, "dq_results").select(*quality.CHECK_COLUMNS)
-    seed.write.mode("overwrite").parquet(log_path)
+    Without a path, a new log is started from ``dq_results``.
+    """
+    if log_path is None:
+        log_path = f"{new_run_dir(spark, 'dq_log')}/dq_results"
+        read_table(spark, tables_dir, "dq_results").select(*quality.CHECK_COLUMNS).write.parquet(log_path)
     return log_checks(spark, PrescriberModel(spark, tables_dir), log_path)

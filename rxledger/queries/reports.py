@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.masking import apply_masks, PRIVILEGED_ROLES
 from rxledger.plans import reports
-from rxledger.plans.model import build_fact
 from rxledger.plans.warehouse import PrescriberModel
 from rxledger.queries.model import MODEL_CTES
 from rxledger.queries.sqltext import round_ratio_sql, with_ctes
@@ -175,7 +174,7 @@ TOP_PRESCRIBERS_VIEW = "v_top_10_prescribers_by_state"
 def top_prescribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten prescribers by drug spend per state, ties kept."""
     m = PrescriberModel(spark, tables_dir)
-    return reports.top_prescribers(m.fact_claims, m.dim_provider)
+    return reports.top_prescribers(reports.staged_spend(m.stage_claims, m.dim_provider), m.dim_provider)
 
 
 def top_prescribers_page(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -198,22 +197,22 @@ def rank_overflow(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
 def top_prescribers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten prescribers by spend per state, separately for each reporting year."""
     m = PrescriberModel(spark, tables_dir)
-    return reports.top_prescribers_by_year(m.fact_claims, m.dim_provider)
+    spend = reports.staged_spend(m.stage_claims, m.dim_provider, ["reporting_year"])
+    return reports.top_prescribers_by_year(spend, m.dim_provider)
 
 
 def masked_top_prescribers(spark: SparkSession, tables_dir: str, role: str = "analyst_restricted") -> DataFrame:
     """Top prescribers as ``role`` sees them: names masked before grouping."""
     m = PrescriberModel(spark, tables_dir)
     providers = apply_masks(m.dim_provider, {"provider_name": PRIVILEGED_ROLES}, role)
-    return reports.top_prescribers(m.fact_claims, providers)
+    return reports.top_prescribers(reports.staged_spend(m.stage_claims, m.dim_provider), providers)
 
 
 def top_prescribers_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top prescribers counting claims only against current provider versions."""
     m = PrescriberModel(spark, tables_dir)
     current = m.provider_history.filter(F.col("is_current"))
-    fact = build_fact(m.stage_claims, m.dim_drug, current)
-    return reports.top_prescribers(fact, current)
+    return reports.top_prescribers(reports.staged_spend(m.stage_claims, current), current)
 
 
 def brand_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +255,7 @@ def yoy_backfill(spark: SparkSession, tables_dir: str, year: int = 2023) -> Data
 def star_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact with provider and drug attributes attached."""
     m = PrescriberModel(spark, tables_dir)
-    return reports.star_detail(m.fact_claims, m.dim_provider, m.dim_drug)
+    return reports.star_detail(m.stage_claims, m.dim_provider, m.dim_drug)
 
 
 def drug_spend_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,4 +267,4 @@ def drug_spend_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def provider_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each provider group's share of its state's drug spend."""
     m = PrescriberModel(spark, tables_dir)
-    return reports.provider_spend_share(m.fact_claims, m.dim_provider)
+    return reports.provider_spend_share(reports.staged_spend(m.stage_claims, m.dim_provider), m.dim_provider)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.numeric import DECIMAL_TEXT
 from rxledger.operators import quality
-from rxledger.operators.joins import broadcast_if_small
 from rxledger.operators.periods import period_change
 from rxledger.plans import model, staging
 from rxledger.sources import landing
@@ -100,7 +99,7 @@ def yoy_stream(spark: SparkSession, arrivals: str, schema, drugs: DataFrame, pro
     """
     claims = staging.stage_claims(read_arrivals(spark, arrivals, schema, files_per_batch))
     multiplicity = providers.groupBy("npi").agg(F.count(F.lit(1)).alias("__k"))
-    named = claims.join(broadcast_if_small(drugs.select("drug_name", "generic_name")), ["drug_name", "generic_name"])
+    named = claims.join(drugs.select("drug_name", "generic_name"), ["drug_name", "generic_name"])
     weighted = named.join(multiplicity, "npi").select(
         "drug_name", "reporting_year", (F.col("claim_count") * F.col("__k")).alias("claims")
     )
