@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.numeric import exact_round_ratio
+from rxledger.functions.numeric import exact_round_ratio, exact_round_ratio_decimal
 from rxledger.operators.periods import period_change
 from rxledger.operators.ranking import groups_over, top_n_dense
 
@@ -188,3 +188,67 @@ def provider_spend_share(fact: DataFrame, providers: DataFrame) -> DataFrame:
         "state", "provider_name", "specialty", "total_spend", "state_spend",
         exact_round_ratio(cents, F.col("state_spend") * F.lit(100), 4).alias("spend_share"),
     )
+
+
+def specialty_cost_per_claim(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Cost, claims and cost per claim of each specialty and reporting year of the claims fact.
+
+    Claims are summed per provider id and year before they meet the provider
+    rows, each of which counts them once, as the fact does.
+    """
+    named = claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull())
+    per_npi = named.groupBy("npi", "reporting_year").agg(
+        F.sum("total_drug_cost").alias("cost"), F.sum("claim_count").alias("claims")
+    )
+    totals = per_npi.join(providers.select("npi", "specialty"), "npi").groupBy("specialty", "reporting_year").agg(
+        F.sum("cost").cast(SPEND).alias("total_cost"), F.sum("claims").cast("bigint").alias("total_claims")
+    )
+    per_claim = exact_round_ratio_decimal(F.col("total_cost") * 100, F.col("total_claims") * 100, 2, dtype=SPEND)
+    return totals.withColumn("cost_per_claim", per_claim)
+
+
+def prescriber_peers(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each prescriber's yearly cost per claim against the median of the same specialty.
+
+    ``providers`` has one row per id. The exact median holds one value per
+    prescriber of a specialty and year.
+    """
+    named = claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull())
+    yearly = named.groupBy("npi", "reporting_year").agg(
+        F.sum("total_drug_cost").cast(SPEND).alias("total_cost"), F.sum("claim_count").cast("bigint").alias("total_claims")
+    )
+    own = yearly.filter("total_claims > 0").join(providers.select("npi", "specialty"), "npi").withColumn(
+        "cost_per_claim", F.col("total_cost").cast("double") / F.col("total_claims")
+    )
+    peers = own.groupBy(F.col("specialty").alias("__specialty"), F.col("reporting_year").alias("__year")).agg(
+        F.count(F.lit(1)).alias("peer_count"), F.median("cost_per_claim").alias("peer_median")
+    )
+    same = F.col("specialty").eqNullSafe(F.col("__specialty")) & F.col("reporting_year").eqNullSafe(F.col("__year"))
+    return own.join(peers, same).select(
+        "npi", "reporting_year", "specialty", "total_cost", "total_claims", "cost_per_claim", "peer_count", "peer_median",
+        F.when(F.col("peer_median") != 0, F.col("cost_per_claim") / F.col("peer_median")).alias("ratio_to_median"),
+    )
+
+
+def generic_substitution(claims: DataFrame) -> DataFrame:
+    """What brand prescriptions cost, and would have cost at the year's price of their generic.
+
+    Prices are per 30-day fill. Rows without a positive cost and fill count
+    have no price and are left out.
+    """
+    priced = claims.filter(
+        F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull()
+        & (F.col("total_drug_cost") > 0) & (F.col("total_30_day_fills") > 0)
+    )
+    sums = priced.groupBy("drug_name", "generic_name", "reporting_year").agg(
+        F.sum("total_drug_cost").cast(SPEND).alias("brand_cost"), F.sum("total_30_day_fills").alias("brand_fills")
+    )
+    generic = F.col("drug_name") == F.col("generic_name")
+    price = sums.filter(generic).select(
+        "generic_name", "reporting_year",
+        (F.col("brand_cost").cast("double") / F.col("brand_fills")).alias("generic_cost_per_fill"),
+    )
+    return sums.filter(~generic).join(price, ["generic_name", "reporting_year"]).select(
+        "drug_name", "generic_name", "reporting_year", "brand_cost", "brand_fills", "generic_cost_per_fill",
+        (F.col("brand_fills") * F.col("generic_cost_per_fill")).alias("cost_at_generic_price"),
+    )

@@ -100,7 +100,7 @@ def stage_claims(raw: DataFrame) -> DataFrame:
         measures["total_day_supply"],
         measures["total_drug_cost"],
         F.col("data_year").cast("int").alias("reporting_year"),
-    )
+    ).filter(F.col("npi").isNotNull())  # reads the id even where a query drops it, so that a bad one always fails
 
 
 def suppression_profile(raw: DataFrame) -> DataFrame:

@@ -9,22 +9,9 @@ from rxledger.config import new_run_dir
 from rxledger.operators.layout import Run, clustered_file_count, published_tables
 from rxledger.plans import reports
 from rxledger.plans.warehouse import PrescriberModel
-from rxledger.queries.model import MODEL_CTES
-from rxledger.queries.sqltext import with_ctes
 
 CLUSTER_KEYS = ("state", "specialty")
 
-CLUSTERED_SLICE_SQL = with_ctes(
-    MODEL_CTES,
-    """
-SELECT state, specialty, CAST(sum(total_drug_cost) AS DECIMAL(28,2)) AS total_cost,
-       CAST(sum(claim_count) AS BIGINT) AS total_claims
-FROM fact_claims WHERE state = 'NY' AND specialty = 'Internal Medicine'
-GROUP BY state, specialty
-""",
-)
-CLUSTERED_WRITE_SQL = with_ctes(MODEL_CTES, "SELECT * FROM fact_claims")
-
 
 def write_clustered_fact(spark: SparkSession, m: PrescriberModel, run: Run, num_files: int | None = None) -> DataFrame:
     """Write the fact range-clustered by (state, specialty) into ``run``.

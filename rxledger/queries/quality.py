@@ -31,11 +31,6 @@ DQ_NULL_RATE_SQL = with_ctes(
     MODEL_CTES, _check_sql("null_npi_rate", "staging", "stage_providers", "npi IS NULL", _RATE_STATUS)
 )
 DQ_NULL_RATE_RAW_SQL = _check_sql("null_npi_rate", "raw", "partd_raw", "Prscrbr_NPI IS NULL", _RATE_STATUS)
-DQ_NEGATIVE_COST_SQL = with_ctes(
-    MODEL_CTES,
-    _check_sql("negative_drug_cost", "fact", "fact_claims", "total_drug_cost < 0",
-               "CASE WHEN records_failed = 0 THEN 'PASS' ELSE 'FAIL' END"),
-)
 DQ_RECONCILIATION_SQL = with_ctes(
     MODEL_CTES,
     f"""

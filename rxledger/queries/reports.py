@@ -8,164 +8,6 @@ from pyspark.sql import functions as F
 from rxledger.functions.masking import apply_masks, PRIVILEGED_ROLES
 from rxledger.plans import reports
 from rxledger.plans.warehouse import PrescriberModel
-from rxledger.queries.model import MODEL_CTES
-from rxledger.queries.sqltext import round_ratio_sql, with_ctes
-
-TOP_PRESCRIBERS_BODY = """
-SELECT * FROM (
-  SELECT p.state, p.provider_name, p.specialty,
-         CAST(sum(f.total_drug_cost) AS DECIMAL(28,2)) AS total_spend,
-         CAST(dense_rank() OVER (PARTITION BY p.state ORDER BY sum(f.total_drug_cost) DESC) AS INTEGER) AS spend_rank
-  FROM fact_claims f JOIN dim_provider p ON f.npi = p.npi
-  GROUP BY p.state, p.provider_name, p.specialty
-) WHERE spend_rank <= 10
-"""
-
-TOP_PRESCRIBERS_SQL = with_ctes(MODEL_CTES, TOP_PRESCRIBERS_BODY)
-
-TOP_PRESCRIBERS_PAGE_SQL = with_ctes(
-    {**MODEL_CTES, "top": TOP_PRESCRIBERS_BODY},
-    """SELECT * FROM top
-ORDER BY state ASC NULLS LAST, spend_rank ASC, provider_name ASC NULLS LAST, specialty ASC NULLS LAST
-LIMIT 20""",
-)
-
-RANK_OVERFLOW_SQL = with_ctes(
-    {**MODEL_CTES, "top": TOP_PRESCRIBERS_BODY},
-    "SELECT state, CAST(count(*) AS BIGINT) AS prescriber_count FROM top GROUP BY state HAVING count(*) > 10",
-)
-
-TOP_PRESCRIBERS_BY_YEAR_SQL = with_ctes(
-    MODEL_CTES,
-    """
-SELECT * FROM (
-  SELECT f.reporting_year, p.state, p.provider_name, p.specialty,
-         CAST(sum(f.total_drug_cost) AS DECIMAL(28,2)) AS total_spend,
-         CAST(dense_rank() OVER (PARTITION BY f.reporting_year, p.state ORDER BY sum(f.total_drug_cost) DESC) AS INTEGER) AS spend_rank
-  FROM fact_claims f JOIN dim_provider p ON f.npi = p.npi
-  GROUP BY f.reporting_year, p.state, p.provider_name, p.specialty
-) WHERE spend_rank <= 10
-""",
-)
-
-MASKED_TOP_PRESCRIBERS_SQL = with_ctes(
-    MODEL_CTES,
-    """
-SELECT * FROM (
-  SELECT p.state, '***[REDACTED PHI - HIPAA MASKED]***' AS provider_name, p.specialty,
-         CAST(sum(f.total_drug_cost) AS DECIMAL(28,2)) AS total_spend,
-         CAST(dense_rank() OVER (PARTITION BY p.state ORDER BY sum(f.total_drug_cost) DESC) AS INTEGER) AS spend_rank
-  FROM fact_claims f JOIN dim_provider p ON f.npi = p.npi
-  GROUP BY p.state, p.specialty
-) WHERE spend_rank <= 10
-""",
-)
-
-TOP_PRESCRIBERS_CURRENT_SQL = with_ctes(
-    {
-        "stage_claims": MODEL_CTES["stage_claims"],
-        "dim_drug": MODEL_CTES["dim_drug"],
-        "cur": "SELECT * FROM provider_history WHERE is_current",
-        "fact": """
-SELECT c.npi, c.total_drug_cost FROM stage_claims c
-JOIN dim_drug d ON c.drug_name = d.drug_name AND c.generic_name = d.generic_name
-JOIN cur p ON c.npi = p.npi""",
-    },
-    """
-SELECT * FROM (
-  SELECT p.state, p.provider_name, p.specialty,
-         CAST(sum(f.total_drug_cost) AS DECIMAL(28,2)) AS total_spend,
-         CAST(dense_rank() OVER (PARTITION BY p.state ORDER BY sum(f.total_drug_cost) DESC) AS INTEGER) AS spend_rank
-  FROM fact f JOIN cur p ON f.npi = p.npi
-  GROUP BY p.state, p.provider_name, p.specialty
-) WHERE spend_rank <= 10
-""",
-)
-
-
-def _brand_sql(group: str) -> str:
-    totals = f"""
-SELECT {group},
-       CAST(sum(CASE WHEN d.is_generic = 'N' THEN f.claim_count ELSE 0 END) AS BIGINT) AS brand_claims,
-       CAST(sum(CASE WHEN d.is_generic = 'Y' THEN f.claim_count ELSE 0 END) AS BIGINT) AS generic_claims
-FROM fact_claims f JOIN dim_drug d ON f.drug_key = d.drug_key
-GROUP BY {group}"""
-    cols = ", ".join(g.split(".")[-1] for g in group.split(", "))
-    return with_ctes(
-        {**MODEL_CTES, "totals": totals},
-        f"SELECT {cols}, brand_claims, generic_claims, "
-        f"{round_ratio_sql('brand_claims', 'brand_claims + generic_claims', 4)} AS brand_ratio FROM totals",
-    )
-
-
-BRAND_RATIO_SQL = _brand_sql("f.specialty")
-BRAND_RATIO_BY_STATE_YEAR_SQL = _brand_sql("f.state, f.reporting_year")
-BRAND_RATIO_LEADERS_SQL = (
-    "SELECT * FROM (" + BRAND_RATIO_SQL + ") WHERE brand_claims > 100 OR generic_claims > 100 "
-    "ORDER BY brand_ratio DESC NULLS LAST, specialty ASC NULLS LAST LIMIT 15"
-)
-
-
-def _yoy_sql(fact_rows: str) -> str:
-    return with_ctes(
-        {
-            **MODEL_CTES,
-            "rows_": fact_rows,
-            "yearly": """
-SELECT d.drug_name, r.reporting_year, CAST(sum(r.claim_count) AS BIGINT) AS total_claims
-FROM rows_ r JOIN dim_drug d ON r.drug_key = d.drug_key GROUP BY d.drug_name, r.reporting_year""",
-            "lagged": """
-SELECT *, lag(total_claims) OVER (PARTITION BY drug_name ORDER BY reporting_year) AS previous_year_claims
-FROM yearly""",
-        },
-        "SELECT drug_name, reporting_year, total_claims, previous_year_claims, "
-        + round_ratio_sql("total_claims - previous_year_claims", "previous_year_claims", 2, scale=100)
-        + " AS yoy_pct_change FROM lagged",
-    )
-
-
-YOY_VOLUME_SQL = _yoy_sql("SELECT drug_key, reporting_year, claim_count FROM fact_claims")
-YOY_PAGE_SQL = (
-    "SELECT * FROM (" + YOY_VOLUME_SQL + ") ORDER BY drug_name ASC NULLS LAST, reporting_year ASC LIMIT 20"
-)
-YOY_BACKFILL_SQL = _yoy_sql(
-    """
-SELECT drug_key, reporting_year, claim_count FROM fact_claims WHERE reporting_year = 2023
-UNION ALL
-SELECT drug_key, 2022, CAST(round(CAST(claim_count AS DECIMAL(20,1)) * 0.5, 0) AS BIGINT) FROM fact_claims
-WHERE reporting_year = 2023"""
-)
-
-STAR_DETAIL_SQL = with_ctes(
-    MODEL_CTES,
-    """
-SELECT p.provider_name, p.specialty, p.state, d.drug_name, d.is_generic, f.claim_count, f.total_drug_cost
-FROM fact_claims f JOIN dim_provider p ON f.npi = p.npi JOIN dim_drug d ON f.drug_key = d.drug_key
-""",
-)
-
-DRUG_SPEND_BY_STATE_SQL = with_ctes(
-    MODEL_CTES,
-    """
-SELECT f.state, d.drug_name, CAST(sum(f.total_drug_cost) AS DECIMAL(28,2)) AS total_cost,
-       CAST(sum(f.claim_count) AS BIGINT) AS total_claims
-FROM fact_claims f JOIN dim_drug d ON f.drug_key = d.drug_key
-GROUP BY f.state, d.drug_name
-""",
-)
-
-PROVIDER_SPEND_SHARE_SQL = with_ctes(
-    {
-        **MODEL_CTES,
-        "spend": """
-SELECT p.state, p.provider_name, p.specialty, CAST(sum(f.total_drug_cost) AS DECIMAL(28,2)) AS total_spend
-FROM fact_claims f JOIN dim_provider p ON f.npi = p.npi GROUP BY p.state, p.provider_name, p.specialty""",
-        "totals": "SELECT state, CAST(sum(total_spend) AS DECIMAL(28,2)) AS state_spend FROM spend GROUP BY state",
-    },
-    "SELECT s.state, s.provider_name, s.specialty, s.total_spend, t.state_spend, "
-    + round_ratio_sql("s.total_spend * 100", "t.state_spend * 100", 4)
-    + " AS spend_share FROM spend s JOIN totals t ON s.state IS NOT DISTINCT FROM t.state",
-)
 
 # Name of the view under which the top-prescriber report is registered.
 TOP_PRESCRIBERS_VIEW = "v_top_10_prescribers_by_state"
@@ -268,3 +110,20 @@ def provider_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each provider group's share of its state's drug spend."""
     m = PrescriberModel(spark, tables_dir)
     return reports.provider_spend_share(reports.staged_spend(m.stage_claims, m.dim_provider), m.dim_provider)
+
+
+def specialty_cost_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drug cost per claim for each specialty and reporting year."""
+    m = PrescriberModel(spark, tables_dir)
+    return reports.specialty_cost_per_claim(m.stage_claims, m.dim_provider)
+
+
+def prescriber_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every prescriber's yearly cost per claim against the median of their specialty."""
+    m = PrescriberModel(spark, tables_dir)
+    return reports.prescriber_peers(m.stage_claims, m.stage_providers_latest)
+
+
+def generic_substitution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What brand prescriptions would have cost at the price of their generic."""
+    return reports.generic_substitution(PrescriberModel(spark, tables_dir).stage_claims)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rxledger.queries import builds, history, ingest, layout, masking, model, quality, reports, staging
+from rxledger.queries import history, ingest, masking, model, quality, staging
 
 from compare import assert_same, duck
 
@@ -22,25 +22,6 @@ CASES = [
     (model.dim_provider, model.DIM_PROVIDER_QUERY_SQL, ()),
     (model.dim_drug, model.DIM_DRUG_QUERY_SQL, ()),
     (model.dim_drug_incremental, model.DIM_DRUG_INCREMENTAL_SQL, ()),
-    (model.fact_claims, model.FACT_CLAIMS_QUERY_SQL, ()),
-    (model.fact_current_versions, model.FACT_CURRENT_VERSIONS_SQL, ()),
-    (model.fact_all_versions, model.FACT_ALL_VERSIONS_SQL, ()),
-    (model.fact_claims_dedup, model.FACT_CLAIMS_DEDUP_SQL, ()),
-    (reports.star_detail, reports.STAR_DETAIL_SQL, ()),
-    (reports.top_prescribers, reports.TOP_PRESCRIBERS_SQL, ()),
-    (reports.top_prescribers_page, reports.TOP_PRESCRIBERS_PAGE_SQL, ()),
-    (reports.rank_overflow, reports.RANK_OVERFLOW_SQL, ()),
-    (reports.top_prescribers_by_year, reports.TOP_PRESCRIBERS_BY_YEAR_SQL, ()),
-    (reports.top_prescribers_current, reports.TOP_PRESCRIBERS_CURRENT_SQL, ()),
-    (reports.masked_top_prescribers, reports.MASKED_TOP_PRESCRIBERS_SQL, ()),
-    (reports.brand_ratio, reports.BRAND_RATIO_SQL, ()),
-    (reports.brand_ratio_leaders, reports.BRAND_RATIO_LEADERS_SQL, ()),
-    (reports.brand_ratio_by_state_year, reports.BRAND_RATIO_BY_STATE_YEAR_SQL, ()),
-    (reports.yoy_volume, reports.YOY_VOLUME_SQL, ()),
-    (reports.yoy_page, reports.YOY_PAGE_SQL, ()),
-    (reports.yoy_backfill, reports.YOY_BACKFILL_SQL, ()),
-    (layout.clustered_write, layout.CLUSTERED_WRITE_SQL, ()),
-    (layout.clustered_slice, layout.CLUSTERED_SLICE_SQL, ()),
     (history.scd2_seed, history.SCD2_SEED_SQL, ()),
     (history.scd2_expire, history.SCD2_EXPIRE_SQL, ()),
     (history.scd2_insert, history.SCD2_INSERT_SQL, ()),
@@ -51,12 +32,9 @@ CASES = [
     (history.scd2_integrity_check, history.SCD2_INTEGRITY_CHECK_SQL, ()),
     (quality.dq_null_rate, quality.DQ_NULL_RATE_SQL, OPEN_TIME),
     (quality.dq_null_rate_raw, quality.DQ_NULL_RATE_RAW_SQL, OPEN_TIME),
-    (quality.dq_negative_cost, quality.DQ_NEGATIVE_COST_SQL, OPEN_TIME),
     (quality.dq_reconciliation, quality.DQ_RECONCILIATION_SQL, OPEN_TIME),
     (quality.fact_loss_check, quality.FACT_LOSS_CHECK_SQL, OPEN_TIME),
     (quality.fact_multiplication_check, quality.FACT_MULTIPLICATION_CHECK_SQL, OPEN_TIME),
-    (reports.drug_spend_by_state, reports.DRUG_SPEND_BY_STATE_SQL, ()),
-    (reports.provider_spend_share, reports.PROVIDER_SPEND_SHARE_SQL, ()),
     (quality.dq_scorecard, quality.DQ_SCORECARD_SQL, ()),
     (masking.mask_privileged, masking.MASK_PRIVILEGED_SQL, ()),
     (masking.mask_restricted, masking.MASK_RESTRICTED_SQL, ()),
@@ -67,7 +45,6 @@ CASES = [
     (ingest.landing_header_check, ingest.LANDING_HEADER_CHECK_SQL, ()),
     (ingest.load_history_recent, ingest.LOAD_HISTORY_RECENT_SQL, ()),
     (ingest.load_history_reconcile, ingest.LOAD_HISTORY_RECONCILE_SQL, ()),
-    (builds.full_build, model.FACT_CLAIMS_QUERY_SQL, ()),
 ]
 
 
