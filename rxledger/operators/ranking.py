@@ -34,6 +34,16 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column], l
     return best.select(*key, *[F.col(f"__best.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
+def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per ``key``: the first in ``order``, for keys that hold few rows each.
+
+    One shuffle and one sort. Where keys repeat often, :func:`latest_per_key`
+    reduces them before the shuffle instead.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return df.withColumn("__place", place).filter("__place = 1").drop("__place")
+
+
 def first_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows in ``order`` (planned as a top-k, no full sort)."""
     return df.orderBy(*order).limit(n)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxledger.config import new_run_dir
 from rxledger.operators.cleanse import update_where
 from rxledger.operators.layout import Run
-from rxledger.operators.ranking import latest_per_key
+from rxledger.operators.ranking import first_per_key
 from rxledger.plans import staging
 from rxledger.plans.warehouse import PrescriberModel
 from rxledger.queries.sqltext import clean_sql, number_sql, with_ctes
@@ -227,9 +227,7 @@ def raw_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 def raw_reload_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One landed row per (src_file, src_line): its earliest load."""
     raw = landed_records(spark, tables_dir)
-    rest = [c for c in raw.columns if c not in ("src_file", "src_line", "loaded_at")]
-    order = [-F.unix_micros(F.col("loaded_at"))]
-    dedup = latest_per_key(raw.select("src_file", "src_line", "loaded_at", *rest), ["src_file", "src_line"], order)
+    dedup = first_per_key(raw, ["src_file", "src_line"], [F.col("loaded_at")])
     return dedup.select(*LANDING_COLUMNS, "src_file", "src_line", "data_year", "loaded_at")
 
 

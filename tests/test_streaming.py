@@ -9,6 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rxledger.operators import quality
+from rxledger.plans import reports
+from rxledger.plans.warehouse import PrescriberModel
 from rxledger.sources.catalog import LANDING_COLUMNS
 from rxledger.streaming import jobs
 from rxledger.streaming.common import overwrite_each_batch, read_maintained
@@ -77,3 +79,22 @@ def test_ingest_stream_loads_each_line_once_across_a_restart(spark):
     assert sorted((r.src_file, r.line_no) for r in records.collect()) == [("a.csv", 2), ("b.csv", 2), ("b.csv", 3)]
     rejected = spark.read.parquet(f"{base}/out/rejected_lines").collect()
     assert [(r.src_file, r.line_no) for r in rejected] == [("a.csv", 3)]
+
+
+def test_fact_and_yearly_volume_streams_go_on_after_a_restart(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/partd_raw.parquet")
+    model = PrescriberModel(spark, small_dir)
+    base = tempfile.mkdtemp(prefix="rxledger-test-")
+    for name in ("dim_drug", "dim_provider"):
+        getattr(model, name).write.parquet(f"{base}/{name}")
+    drugs, providers = (spark.read.parquet(f"{base}/{name}") for name in ("dim_drug", "dim_provider"))
+    results = {}
+    for early in (True, False):  # late years arrive after the first run has stopped
+        raw.filter((F.col("data_year") < 2021) == early).write.mode("append").parquet(f"{base}/in")
+        for job in (jobs.fact_stream_append, jobs.yoy_stream):
+            out = f"{base}/{job.__name__}"
+            results[job] = job(spark, f"{base}/in", raw.schema, drugs, providers, out, f"{out}_checkpoint")
+    fact = model.fact_claims
+    expected = {jobs.fact_stream_append: fact, jobs.yoy_stream: reports.yoy_volume(fact, model.dim_drug)}
+    for job, df in results.items():
+        assert sorted(map(repr, map(tuple, df.collect()))) == sorted(map(repr, map(tuple, expected[job].collect())))
