@@ -139,29 +139,28 @@ def read_landing_files(spark, path: str) -> DataFrame:
     Files are read as splittable text (``\\n`` separates lines, so a final
     carriage return stays in the line for the parser to drop). Line numbers
     are exact without reading any file whole: rows are numbered within each
-    read split, the numbering is frozen by a checkpoint, and a small table
-    of per-split line counts (one row per file split) gives every split its
-    offset within its file.
+    read split, and a small table of per-split line counts (one row per file
+    split) gives every split its offset within its file. The text is read
+    once for the counts and once for the lines, in the same splits; no copy of
+    it is kept.
     """
     from pyspark.sql import Window
 
-    from rxledger.config import shared_dir
-
-    shared_dir(spark)
     raw = spark.read.option("lineSep", "\n").text(path)
     numbered = raw.select(
+        F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_name").alias("src_file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),
         F.col("value").alias("line"),
-    ).checkpoint(eager=True)
-    earlier = Window.partitionBy("src_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
-        numbered.groupBy("src_file", "__block")
+        numbered.groupBy("__path", "__block")
         .agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
         .withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
     )
-    return numbered.join(blocks, ["src_file", "__block"]).select(
+    return numbered.join(blocks, ["__path", "__block"]).select(
         "src_file",
         (F.col("__before") + F.col("__row") - F.col("__first") + 1).cast("bigint").alias("line_no"),
         "line",
