@@ -1,7 +1,8 @@
 """Prepares a table of documents for training, stage by stage.
 
 Every stage takes what the one before it kept, written as Parquet and read
-again, so that a lost executor never costs more than one stage.
+again, so that a lost executor never costs more than one stage. Verdicts meet
+the texts in merge joins, since both grow with the corpus.
 """
 
 from __future__ import annotations
@@ -35,14 +36,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
     kept = near_dedup.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of the sources takes them; copies keep their document's id."""
     copies = mixing.mix_sources(docs).select("doc_id", "copies")
     return (
-        docs.join(copies, "doc_id")
+        docs.join(copies.hint("merge"), "doc_id")
         .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("__copy"))
         .drop("__copy")
     )

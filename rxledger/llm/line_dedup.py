@@ -156,7 +156,8 @@ def remove_shared_lines(
     removed = materialize(shared_lines(texts, min_block_words), "shared_lines").select(
         F.col("doc_id").alias("__id"), F.col("removed").alias("__removed")
     )
-    marked = docs.join(removed, F.col(id_col) == F.col("__id"), "left").drop("__id")
+    # A merge join at every size: the list of lines grows with the corpus and must not be broadcast.
+    marked = docs.join(removed.hint("merge"), F.col(id_col) == F.col("__id"), "left").drop("__id")
     return _without(marked, text_col).select(*docs.columns, F.coalesce(F.size("__removed"), F.lit(0)).alias("removed_lines"))
 
 

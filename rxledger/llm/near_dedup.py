@@ -7,9 +7,9 @@ maxima, and equal registers become likelier the more two sets overlap.
 
 Documents that agree in a whole band of registers are compared: first the two
 sketches, by the overlap that makes their registers likeliest, then the full
-sets. A group of such documents is not compared pair by pair. In each round one
-member is compared with all others, which joins most of them, and the next one
-comes from a component that is still apart. When a round finds no more links,
+sets. A group of such documents is not compared pair by pair. In each round a few
+members are compared with all others, which joins most of them, and the next
+ones come from what is still apart. When a round finds no more links,
 the members still apart are compared across components, as far as their
 distances to the last member allow a link at all.
 """
@@ -38,6 +38,7 @@ MARGIN = 0.19
 REACH = 1 - PERCENT / 100  # largest distance of linked sets
 UNCOMPARED = REACH + MARGIN  # pairs that were not compared are further apart
 STEP = 0.05
+PICKS = 4  # members of a band that each round compares with all others
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -229,32 +230,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     apart = materialize(members.join(sizes, "band").select("band", "doc_id"), "band_members")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    # All texts move once, whatever the number of candidates.
+    # Texts and sketches of all members move once, whatever the number of rounds.
+    ids = apart.select("doc_id").distinct()
     candidates = materialize(
-        texts.join(apart.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "candidate_texts"
+        texts.join(different.join(ids, "doc_id", "left_semi").hint("merge"), "doc_id"), "candidate_texts"
     )
 
     def compare(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return materialize(_compare(materialize(_likely(ordered, different), "likely_pairs"), candidates), "compared_pairs")
+        return materialize(_compare(materialize(_likely(ordered, candidates), "likely_pairs"), candidates), "compared_pairs")
 
     linked = F.expr(f"100 * shared >= {PERCENT} * joint")
     links, components = None, None
     while True:
         members = _with_component(apart, components, "doc_id")
-        # One member of the component with the largest number, of every band with several components.
-        chosen = materialize(
+        # One member of the component with the largest number and some at random, of every band with several components.
+        picks = [F.min_by("doc_id", F.struct(-F.col("c_doc_id"), "doc_id"))]
+        picks += [F.min_by("doc_id", F.xxhash64(F.lit(i), "doc_id")) for i in range(1, PICKS)]
+        chosen = (
             members.groupBy("band")
-            .agg(F.min(F.struct(-F.col("c_doc_id"), "doc_id"))["doc_id"].alias("a"), F.count(F.lit(1)).alias("n"),
-                 (F.min("c_doc_id") < F.max("c_doc_id")).alias("several"))
-            .filter("several").drop("several"),
-            "chosen_members",
+            .agg(F.array_distinct(F.array(*picks)).alias("picks"), (F.min("c_doc_id") < F.max("c_doc_id")).alias("several"))
+            .filter("several")
         )
-        apart = materialize(
-            join_by_key(apart, chosen, ["band"], "n").filter("a <> doc_id").select("band", "a", F.col("doc_id").alias("b")),
-            "members_apart",
-        )
-        compared = compare(apart)
+        met = materialize(apart.join(chosen.select("band", "picks"), "band"), "members_met")
+        compared = compare(met.select(F.explode("picks").alias("a"), F.col("doc_id").alias("b")).filter("a <> b"))
+        apart = met.filter(~F.array_contains("picks", F.col("doc_id"))).select("band", F.col("picks")[0].alias("a"), "doc_id")
         joined = compared.filter(linked).select("a", "b")
         for side in ("a", "b"):
             joined = _with_component(joined, components, side)
@@ -263,10 +263,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
-        apart = apart.select("band", F.col("b").alias("doc_id"))
     near = compared.select("a", "b", (1 - F.col("shared") / F.col("joint")).alias("distance"))
     both_ways = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
-    rest = compare(_across_components(apart.join(both_ways, ["a", "b"], "left"), components)).filter(linked).select("a", "b")
+    rest = compare(_across_components(apart.withColumnRenamed("doc_id", "b").join(both_ways, ["a", "b"], "left"), components)).filter(linked).select("a", "b")
     components = connected_components(rest if links is None else links.unionByName(rest))
     reached = components.select(F.col("id").alias("class_id"), "component")
     named = materialize(
