@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.numeric import exact_round_ratio, exact_round_ratio_decimal
@@ -252,3 +252,23 @@ def generic_substitution(claims: DataFrame) -> DataFrame:
         "drug_name", "generic_name", "reporting_year", "brand_cost", "brand_fills", "generic_cost_per_fill",
         (F.col("brand_fills") * F.col("generic_cost_per_fill")).alias("cost_at_generic_price"),
     )
+
+
+def late_restatement(claims: DataFrame, published: Column) -> DataFrame:
+    """Yearly figures per drug name that claims loaded from ``published`` on have changed.
+
+    ``claims`` carries ``loaded_at`` and ``src_file``, with each file line once.
+    """
+    late = F.col("loaded_at") >= published
+    on_time = lambda column: F.when(~late, F.col(column))
+    return (
+        claims.groupBy("drug_name", "reporting_year")
+        .agg(
+            F.sum(on_time("claim_count")).cast("bigint").alias("published_claims"),
+            F.sum("claim_count").cast("bigint").alias("restated_claims"),
+            F.sum(on_time("total_drug_cost")).cast(SPEND).alias("published_cost"),
+            F.sum("total_drug_cost").cast(SPEND).alias("restated_cost"),
+            F.count_distinct(F.when(late, F.col("src_file"))).alias("late_files"),
+        )
+        .filter("late_files > 0")
+    )

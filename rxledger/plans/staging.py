@@ -82,12 +82,13 @@ def stage_providers_latest(raw: DataFrame) -> DataFrame:
     return latest.select(*PROVIDER_COLUMNS)
 
 
-def stage_claims(raw: DataFrame) -> DataFrame:
+def stage_claims(raw: DataFrame, *keep: str) -> DataFrame:
     """Typed claim rows: one per landed record with an id and a brand.
 
     Both filters test the landed value (a blank brand passes and becomes
     NULL). Suppressed, missing or malformed measures become 0, so totals
-    understate; ``suppression_profile`` shows by how much.
+    understate; ``suppression_profile`` shows by how much. ``keep`` carries
+    extra landed columns through.
     """
     measures = {name: safe_number(field, dtype, 0).alias(name) for name, field, dtype in MEASURES}
     return require(raw, ["Prscrbr_NPI", "Brnd_Name"]).select(
@@ -100,6 +101,7 @@ def stage_claims(raw: DataFrame) -> DataFrame:
         measures["total_day_supply"],
         measures["total_drug_cost"],
         F.col("data_year").cast("int").alias("reporting_year"),
+        *keep,
     ).filter(F.col("npi").isNotNull())  # reads the id even where a query drops it, so that a bad one always fails
 
 

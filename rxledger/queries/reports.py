@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.masking import apply_masks, PRIVILEGED_ROLES
+from rxledger.operators.ranking import first_per_key
 from rxledger.plans import reports
+from rxledger.plans.staging import stage_claims
 from rxledger.plans.warehouse import PrescriberModel
+from rxledger.sources.catalog import landed_records
 
 # Name of the view under which the top-prescriber report is registered.
 TOP_PRESCRIBERS_VIEW = "v_top_10_prescribers_by_state"
@@ -127,3 +132,13 @@ def prescriber_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generic_substitution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What brand prescriptions would have cost at the price of their generic."""
     return reports.generic_substitution(PrescriberModel(spark, tables_dir).stage_claims)
+
+
+def late_file_restatement(spark: SparkSession, tables_dir: str,
+                          published: _dt.datetime = _dt.datetime(2025, 5, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
+    """Yearly drug figures changed by files that arrived after ``published``, before and after.
+
+    A file line counts at its first load, so loading it again changes nothing.
+    """
+    first_loads = first_per_key(landed_records(spark, tables_dir), ["src_file", "src_line"], [F.col("loaded_at")])
+    return reports.late_restatement(stage_claims(first_loads, "loaded_at", "src_file"), F.lit(published))

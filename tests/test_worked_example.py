@@ -9,6 +9,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxledger.operators.layout import Run, published_tables
@@ -131,6 +132,16 @@ def test_brand_cost_at_the_price_of_the_generic(spark, tmp_path):
     assert rows(reports.generic_substitution(spark, folder)) == [("BRANDEX", "ALPHAMOL", 2023, D("120.00"), 4.0, 6.0, 24.0)]
 
 
+def test_figures_restated_by_late_files(spark, tables, tmp_path):
+    """Record 1 was on time and came again late; record 3 came late only."""
+    late = F.lit(dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc))
+    raw = spark.read.parquet(f"{tables}/partd_raw.parquet").withColumn("loaded_at", F.lit(dt.datetime(2025, 4, 1)))
+    again = raw.filter("src_line IN (2, 4)").withColumn("loaded_at", late)
+    raw.filter("src_line <> 4").unionByName(again).write.parquet(f"{tmp_path}/partd_raw.parquet")
+    assert rows(reports.late_file_restatement(spark, str(tmp_path))) == [
+        ("BRANDEX", 2023, 130, 141, D("1050.50"), D("2250.50"), 1)]
+
+
 def test_standard_checks(spark, tables):
     results = [job(spark, tables).first()[2:6] for job in (quality.dq_null_rate, quality.dq_negative_cost, quality.dq_reconciliation)]
     assert results == [(8, 0, D("0.00"), "PASS"), (9, 1, D("11.11"), "FAIL"), (11, 2, D("18.18"), "PASS")]
