@@ -244,9 +244,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links, components = None, None
     while True:
         members = _with_component(apart, components, "doc_id")
-        # One member of the component with the largest number and some at random, of every band with several components.
+        # A member of the component with the largest number and of some at random, for every band with several components.
         picks = [F.min_by("doc_id", F.struct(-F.col("c_doc_id"), "doc_id"))]
-        picks += [F.min_by("doc_id", F.xxhash64(F.lit(i), "doc_id")) for i in range(1, PICKS)]
+        picks += [F.min_by("doc_id", F.struct(F.xxhash64(F.lit(i), "c_doc_id"), "doc_id")) for i in range(1, PICKS)]
         chosen = (
             members.groupBy("band")
             .agg(F.array_distinct(F.array(*picks)).alias("picks"), (F.min("c_doc_id") < F.max("c_doc_id")).alias("several"))
