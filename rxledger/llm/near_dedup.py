@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.llm.common import join_by_key, map_batches, materialize
@@ -36,7 +36,7 @@ RATE = 20.0
 # Pairs estimated this far below the threshold, five standard errors, are not compared in full.
 MARGIN = 0.19
 REACH = 1 - PERCENT / 100  # largest distance of linked sets
-UNCOMPARED = REACH + MARGIN  # pairs that were not compared are further apart
+UNLIKELY = REACH + MARGIN  # pairs that their sketches rule out are further apart
 STEP = 0.05
 PICKS = 4  # members of a band that each round compares with all others
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -126,6 +126,11 @@ def bands(sketches: DataFrame) -> DataFrame:
     return map_batches(sketches.select("doc_id", "registers"), cut, "band bigint, doc_id bigint")
 
 
+def _sizes_allow(a: str, b: str) -> Column:
+    """Whether sets of these sizes can be similar enough for a link."""
+    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` whose sizes and sketches allow a link."""
 
@@ -141,7 +146,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     )
     sized = (
         pairs.join(side("b"), "b").join(side("a"), "a")
-        .filter(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+        .filter(_sizes_allow("n_a", "n_b"))
     )
     return map_batches(sized.select("a", "b", "n_a", "n_b", "r_a", "r_b"), judge, "a bigint, b bigint")
 
@@ -178,27 +183,35 @@ def _with_component(rows: DataFrame, components: DataFrame | None, column: str)
 def _across_components(members: DataFrame, components: DataFrame | None) -> DataFrame:
     """Pairs of one band that are in different components and may be linked.
 
-    ``members`` has ``band``, ``a`` (one member of the band), ``b`` and the
-    ``distance`` of the two (null if it is known only to exceed
-    ``UNCOMPARED``). Linked sets differ by at most ``REACH``, so by the triangle
-    inequality their distances to ``a`` do too. Members are joined by steps of
-    that distance, and one side holds only those outside the component of ``a``.
+    ``members`` has ``band``, ``a`` (one member of the band), ``b``, the sizes
+    ``n_a`` and ``n_b`` of their sets and the ``distance`` of the two. It is null
+    for pairs that were not compared: those of too different size are at least
+    as far apart as their sizes tell, the others further than ``UNLIKELY``.
+    Linked sets differ by at most ``REACH``, so by the triangle inequality their
+    distances to ``a`` do too. Members are joined by steps of that distance, and
+    one side holds only those outside the component of ``a``.
     """
     step = F.coalesce(F.floor(F.col("distance") / STEP), F.lit(-1)).cast("int")
+    by_size = 1 - F.least("n_a", "n_b") / F.greatest("n_a", "n_b")
+    least_distance = F.when(_sizes_allow("n_a", "n_b"), UNLIKELY).otherwise(by_size)
     placed = materialize(
-        _with_component(_with_component(members, components, "b"), components, "a").select("band", F.col("b").alias("id"), F.col("c_b").alias("component"),
-                                                       (F.col("c_a") != F.col("c_b")).alias("outside"), step.alias("step")),
+        _with_component(_with_component(members, components, "b"), components, "a").select(
+            "band", F.col("b").alias("id"), F.col("n_b").alias("n"), F.col("c_b").alias("component"),
+            (F.col("c_a") != F.col("c_b")).alias("outside"), step.alias("step"), least_distance.alias("least_distance"),
+        ),
         "placed_members",
     )
     reach, last = round(REACH / STEP) + 1, round(1 / STEP)
-    first_step = F.when(F.col("step") < 0, int((UNCOMPARED - REACH) / STEP)).otherwise(F.greatest(F.lit(0), F.col("step") - reach))
+    # A little less than the quotient, so that rounding never skips a step.
+    nearest = F.floor((F.col("least_distance") - REACH) / STEP - 1e-6).cast("int")
+    first_step = F.greatest(F.lit(0), F.when(F.col("step") < 0, nearest).otherwise(F.col("step") - reach))
     last_step = F.when(F.col("step") < 0, last).otherwise(F.least(F.lit(last), F.col("step") + reach))
     outside = placed.filter("outside").select(
-        "band", F.col("id").alias("other"), F.col("component").alias("other_component"),
+        "band", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"),
         F.explode(F.concat(F.array(F.lit(-1)), F.sequence(first_step, last_step))).alias("step"),
     )
     return (
-        outside.join(placed, ["band", "step"]).filter("component <> other_component")
+        outside.join(placed, ["band", "step"]).filter("component <> other_component").filter(_sizes_allow("n", "other_n"))
         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     )
 
@@ -265,7 +278,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         components = connected_components(links)
     near = compared.select("a", "b", (1 - F.col("shared") / F.col("joint")).alias("distance"))
     both_ways = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
-    rest = compare(_across_components(apart.withColumnRenamed("doc_id", "b").join(both_ways, ["a", "b"], "left"), components)).filter(linked).select("a", "b")
+    still_apart = apart.withColumnRenamed("doc_id", "b").join(both_ways, ["a", "b"], "left")
+    for side in ("a", "b"):
+        still_apart = still_apart.join(different.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
+    rest = compare(_across_components(still_apart, components)).filter(linked).select("a", "b")
     components = connected_components(rest if links is None else links.unionByName(rest))
     reached = components.select(F.col("id").alias("class_id"), "component")
     named = materialize(

@@ -4,7 +4,7 @@ import numpy as np
 from corpus import by_id, documents, prose
 
 from rxledger.llm.components import connected_components
-from rxledger.llm.near_dedup import estimate_similarity, near_duplicates, registers
+from rxledger.llm.near_dedup import _across_components, estimate_similarity, near_duplicates, registers
 from rxledger.llm.words import mix
 
 
@@ -43,6 +43,24 @@ def test_matches_comparing_all_pairs(spark):
     assert {i: tuple(row)[1:] for i, row in rows.items()} == expected(texts)
 
 
+def test_versions_of_a_growing_text_meet_across_components(spark):
+    # Each version holds the shorter ones, so that sizes give the similarity of any two.
+    sizes = [int(40 * 1.05**i) for i in range(40)]
+    similar = lambda i, j: 100 * min(sizes[i], sizes[j]) >= 75 * max(sizes[i], sizes[j])
+    for picked in (0, 20, 39):
+        others = [i for i in range(40) if i != picked]
+        distance = lambda i: 1 - min(sizes[i], sizes[picked]) / max(sizes[i], sizes[picked]) if similar(i, picked) else None
+        members = spark.createDataFrame(
+            [(1, picked, i, distance(i), sizes[picked], sizes[i]) for i in others],
+            "band bigint, a bigint, b bigint, distance double, n_a bigint, n_b bigint",
+        )
+        near = [i for i in range(40) if similar(i, picked)]
+        components = spark.createDataFrame([(i, near[0]) for i in near], "id bigint, component bigint")
+        found = {(row["a"], row["b"]) for row in _across_components(members, components).collect()}
+        apart = lambda i, j: i not in near or j not in near
+        assert found >= {(i, j) for i in others for j in others if i < j and similar(i, j) and apart(i, j)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
