@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -24,12 +24,15 @@ from rxledger.llm.common import join_by_key, map_batches, materialize
 
 # Shorter blocks agree by chance and stay.
 MIN_BLOCK_WORDS = 5
-_LINES = "doc_id bigint, place int, line_a bigint, line_b bigint, nth int, single boolean, n_words int"
+_LINES = "doc_id bigint, place int, rank int, line_a bigint, line_b bigint, nth int, single boolean, n_words int"
 _LINE_KEY = ["line_a", "line_b", "nth"]
 
 
 def _read_lines(text: str) -> list[tuple]:
-    """``(place, line_a, line_b, nth, single, n_words)`` of each line with words; ``nth`` counts equal lines."""
+    """``(place, rank, line_a, line_b, nth, single, n_words)`` of each line with words.
+
+    ``rank`` is the place without blank lines, and ``nth`` counts equal lines.
+    """
     found = []
     for place, line in enumerate(text.encode().split(b"\n")):
         words = line.split()
@@ -37,10 +40,10 @@ def _read_lines(text: str) -> list[tuple]:
             found.append((place, blake2b(b" ".join(words), digest_size=16).digest(), len(words)))
     total, seen = Counter(digest for _, digest, _ in found), Counter()
     rows = []
-    for place, digest, n_words in found:
+    for rank, (place, digest, n_words) in enumerate(found):
         seen[digest] += 1
         a, b = np.frombuffer(digest, np.int64).tolist()
-        rows.append((place, a, b, seen[digest], total[digest] == 1, n_words))
+        rows.append((place, rank, a, b, seen[digest], total[digest] == 1, n_words))
     return rows
 
 
@@ -106,13 +109,13 @@ def align(common: list[tuple[int, int, bool]]) -> list[int]:
     return sorted(aligned)
 
 
-def _blocks(lines: list[tuple[int, int]], min_words: int) -> list[int]:
-    """Places of ``(place, n_words)`` that lie in runs of neighbouring places with enough words."""
+def _blocks(lines: Iterable[tuple[int, int, int]], min_words: int) -> list[int]:
+    """Places of ``(rank, place, n_words)`` that lie in runs of neighbouring ranks with enough words."""
     out, run = [], []
-    for line in [*sorted(lines), (None, 0)]:
+    for line in [*sorted(lines), (None, None, 0)]:
         if run and line[0] != run[-1][0] + 1:
-            if sum(n for _, n in run) >= min_words:
-                out += [place for place, _ in run]
+            if sum(n for _, _, n in run) >= min_words:
+                out += [place for _, place, _ in run]
             run = []
         run.append(line)
     return out
@@ -125,7 +128,7 @@ def shared_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> Dat
         F.min(F.struct("doc_id", "place", "single")).alias("first"), F.count(F.lit(1)).alias("n")
     )
     met = join_by_key(lines, materialize(first.filter("n > 1"), "first_lines"), _LINE_KEY, "n").filter("doc_id > first.doc_id")
-    common = F.struct("place", F.col("first.place").alias("other"), (F.col("single") & F.col("first.single")).alias("unique"), "n_words")
+    common = F.struct("place", F.col("first.place").alias("other"), (F.col("single") & F.col("first.single")).alias("unique"), "rank", "n_words")
     pairs = met.groupBy("doc_id", F.col("first.doc_id").alias("earlier")).agg(F.collect_list(common).alias("common"))
     overlaps = pairs.groupBy("doc_id").agg(F.collect_list("common").alias("overlaps"))
 
@@ -133,9 +136,9 @@ def shared_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> Dat
         for batch in batches:
             removed = []
             for overlaps in batch.column(1).to_pylist():
-                words = {c["place"]: c["n_words"] for common in overlaps for c in common}
+                lines = {c["place"]: (c["rank"], c["place"], c["n_words"]) for common in overlaps for c in common}
                 aligned = {p for common in overlaps for p in align([(c["place"], c["other"], c["unique"]) for c in common])}
-                removed.append(_blocks([(place, words[place]) for place in aligned], min_block_words))
+                removed.append(_blocks([lines[place] for place in aligned], min_block_words))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.list_(pa.int32()))], names=["doc_id", "removed"])
 
     return map_batches(overlaps, choose, "doc_id bigint, removed array<int>").filter(F.size("removed") > 0)
@@ -147,7 +150,8 @@ def remove_shared_lines(
     """The documents without the lines that an earlier document (smaller id) has in the same order.
 
     Lines are equal when they have the same words. Neighbouring shared lines
-    go together if they have at least ``min_block_words`` words. Returns all
+    go together if they have at least ``min_block_words`` words; blank lines
+    between them do not count and stay. Returns all
     rows and columns of ``docs``, with the text shortened, and
     ``removed_lines``, their number. Null and empty texts stay as they are, and
     so do rows without an id. Rows with the same id count as one document.

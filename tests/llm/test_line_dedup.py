@@ -49,6 +49,15 @@ def test_later_documents_lose_shared_blocks(spark):
     assert kept[11] == texts[11] and all(lines[8] not in kept[i] and kept[i] for i in range(12, 71))
 
 
+def test_blank_lines_do_not_end_a_block(spark):
+    rng = random.Random(6)
+    text = "\n\n".join(["Title", prose(rng, 9), "Part two", "- one", "", "- two", prose(rng, 9), "End"])
+    rows = by_id(remove_shared_lines(documents(spark, [text, text, f"Title\n\n{prose(rng, 9)}"])))
+    assert rows[0]["text"] == text
+    assert rows[1]["text"].strip() == "" and rows[1]["removed_lines"] == 7
+    assert rows[2]["removed_lines"] == 0
+
+
 def test_no_rows(spark):
     docs = documents(spark, ["a"]).limit(0)
     result = remove_shared_lines(docs)
