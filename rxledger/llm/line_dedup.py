@@ -6,6 +6,11 @@ pair for each, not one for every two. The lines of a pair are aligned as in a
 patience diff: lines that are unique in both documents come first, in the
 longest run that has the same order in both, and repeated lines are fitted
 into the gaps between them. Aligned blocks go from the later document.
+
+The first document with a line may have it in another order than later ones.
+Each two neighbouring lines therefore also lead to the first document that has
+them as neighbours, so that a block of any length is found whichever earlier
+documents hold its lines.
 """
 
 from __future__ import annotations
@@ -24,26 +29,36 @@ from rxledger.llm.common import join_by_key, map_batches, materialize
 
 # Shorter blocks agree by chance and stay.
 MIN_BLOCK_WORDS = 5
-_LINES = "doc_id bigint, place int, rank int, line_a bigint, line_b bigint, nth int, single boolean, n_words int"
+_LINES = "doc_id bigint, place int, rank int, line_a bigint, line_b bigint, nth int, single boolean, n_words int, pair_a bigint, pair_b bigint, next_place int, next_words int"
 _LINE_KEY = ["line_a", "line_b", "nth"]
+_PAIR_KEY = ["pair_a", "pair_b"]
+
+
+def _digest(value: bytes) -> bytes:
+    return blake2b(value, digest_size=16).digest()
 
 
 def _read_lines(text: str) -> list[tuple]:
-    """``(place, rank, line_a, line_b, nth, single, n_words)`` of each line with words.
+    """The columns of ``_LINES`` after the id, for each line with words.
 
     ``rank`` is the place without blank lines, and ``nth`` counts equal lines.
+    ``pair_a`` and ``pair_b`` are a hash of the line and the next one with words.
     """
     found = []
     for place, line in enumerate(text.encode().split(b"\n")):
         words = line.split()
         if words:
-            found.append((place, blake2b(b" ".join(words), digest_size=16).digest(), len(words)))
+            found.append((place, _digest(b" ".join(words)), len(words)))
     total, seen = Counter(digest for _, digest, _ in found), Counter()
     rows = []
     for rank, (place, digest, n_words) in enumerate(found):
         seen[digest] += 1
         a, b = np.frombuffer(digest, np.int64).tolist()
-        rows.append((place, rank, a, b, seen[digest], total[digest] == 1, n_words))
+        pair = (None,) * 4
+        if rank + 1 < len(found):
+            next_place, next_digest, next_words = found[rank + 1]
+            pair = (*np.frombuffer(_digest(digest + next_digest), np.int64).tolist(), next_place, next_words)
+        rows.append((place, rank, a, b, seen[digest], total[digest] == 1, n_words, *pair))
     return rows
 
 
@@ -130,15 +145,28 @@ def shared_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> Dat
     met = join_by_key(lines, materialize(first.filter("n > 1"), "first_lines"), _LINE_KEY, "n").filter("doc_id > first.doc_id")
     common = F.struct("place", F.col("first.place").alias("other"), (F.col("single") & F.col("first.single")).alias("unique"), "rank", "n_words")
     pairs = met.groupBy("doc_id", F.col("first.doc_id").alias("earlier")).agg(F.collect_list(common).alias("common"))
-    overlaps = pairs.groupBy("doc_id").agg(F.collect_list("common").alias("overlaps"))
+    neighbours = lines.filter("pair_a is not null")
+    holders = neighbours.groupBy(*_PAIR_KEY).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    followed = (
+        join_by_key(neighbours, materialize(holders.filter("n > 1"), "first_neighbours"), _PAIR_KEY, "n")
+        .filter("doc_id > first_id")
+        .select("doc_id", F.struct("rank", "place", "n_words", "next_place", "next_words").alias("pair"))
+    )
+    overlaps = (
+        pairs.select("doc_id", "common").unionByName(followed, allowMissingColumns=True)
+        .groupBy("doc_id").agg(F.collect_list("common").alias("overlaps"), F.collect_list("pair").alias("pairs"))
+    )
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed = []
-            for overlaps in batch.column(1).to_pylist():
+            for overlaps, pairs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 lines = {c["place"]: (c["rank"], c["place"], c["n_words"]) for common in overlaps for c in common}
                 aligned = {p for common in overlaps for p in align([(c["place"], c["other"], c["unique"]) for c in common])}
-                removed.append(_blocks([lines[place] for place in aligned], min_block_words))
+                shared = {lines[place] for place in aligned}
+                shared |= {(p["rank"], p["place"], p["n_words"]) for p in pairs}
+                shared |= {(p["rank"] + 1, p["next_place"], p["next_words"]) for p in pairs}
+                removed.append(_blocks(shared, min_block_words))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.list_(pa.int32()))], names=["doc_id", "removed"])
 
     return map_batches(overlaps, choose, "doc_id bigint, removed array<int>").filter(F.size("removed") > 0)
@@ -149,6 +177,9 @@ def remove_shared_lines(
 ) -> DataFrame:
     """The documents without the lines that an earlier document (smaller id) has in the same order.
 
+    This covers all blocks of two or more neighbouring lines that any earlier
+    document has, and single lines as they align with the first document that
+    has them.
     Lines are equal when they have the same words. Neighbouring shared lines
     go together if they have at least ``min_block_words`` words; blank lines
     between them do not count and stay. Returns all

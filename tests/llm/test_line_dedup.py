@@ -49,6 +49,24 @@ def test_later_documents_lose_shared_blocks(spark):
     assert kept[11] == texts[11] and all(lines[8] not in kept[i] and kept[i] for i in range(12, 71))
 
 
+def test_blocks_lead_to_the_first_document_with_their_order(spark):
+    rng = random.Random(5)
+    a, b, c, d, e, own = (prose(rng, 8) for _ in range(6))
+    texts = [
+        [a, b, c],
+        [c, b, a],
+        [c, b, a],  # its lines stand first in document 0, in another order
+        [own, c, b, a],
+        [d, e, a, b],
+        [a, b, d, e, c],  # blocks of document 4 that changed places
+        [b, d],  # the end of one block and the start of another
+    ]
+    rows = by_id(remove_shared_lines(documents(spark, ["\n".join(lines) for lines in texts])))
+    assert rows[2]["text"] == "" and rows[2]["removed_lines"] == 3
+    assert rows[3]["text"] == own
+    assert rows[5]["text"] == "" and rows[6]["text"] == ""
+
+
 def test_blank_lines_do_not_end_a_block(spark):
     rng = random.Random(6)
     text = "\n\n".join(["Title", prose(rng, 9), "Part two", "- one", "", "- two", prose(rng, 9), "End"])
