@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm import line_dedup, mixing, near_dedup, packing, quality_classifier
@@ -33,19 +33,37 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     )
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The rows with an id; of those that repeat one, the row with the longest text."""
+    known = docs.filter("doc_id is not null")
+    repeated = materialize(known.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated_ids")
+    longest = Window.partitionBy("doc_id").orderBy(F.desc(F.length("text")), *docs.columns)
+    chosen = known.join(repeated, "doc_id", "left_semi").withColumn("__nth", F.row_number().over(longest)).filter("__nth = 1")
+    return known.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(chosen.select(*docs.columns))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of every group of near duplicates.
+
+    Rows with the same id count as one document, of which the longest text
+    stays. Rows without an id are not compared and all stay.
+    """
+    single = _one_row_per_id(docs)
+    kept = near_dedup.near_duplicates(single).filter("kept").select("doc_id")
+    return single.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of the sources takes them; copies keep their document's id."""
-    copies = mixing.mix_sources(docs).select("doc_id", "copies")
+    """Documents as often as the mix of the sources takes them; copies keep their document's id.
+
+    Rows without an id are no part of the mix and are taken once.
+    """
+    copies = mixing.mix_sources(docs.filter("doc_id is not null")).select("doc_id", "copies")
     return (
         docs.join(copies.hint("merge"), "doc_id")
         .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("__copy"))
         .drop("__copy")
+        .unionByName(docs.filter("doc_id is null"))
     )
 
 
