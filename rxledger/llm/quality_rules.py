@@ -31,34 +31,24 @@ RISK = 0.05
 # Texts with fewer words, or with more than this share of repeated words, fail whatever the labels say.
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Low bits of a packed window that hold its position, enough for 134 million words.
-_POSITION_BITS = 27
 
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
     """Add ``n_repeat_words`` from ``words``: words in a three-word window that occurs at least twice.
 
     Texts whose windows all have different hashes have none. For the others,
-    each window becomes one number, hash above position. In sorted order,
+    windows are sorted by their whole hash and position. In that order,
     equal windows are neighbours; their words are compared, so that a chance
     agreement of two hashes does not count. The repeated positions, in text
     order, then cover up to three words each.
     """
-    words, hashes, packed = F.col("words"), F.col("__hashes"), F.col("__packed")
-    none = F.array().cast("array<bigint>")
+    words, hashes, placed = F.col("words"), F.col("__hashes"), F.col("__placed")
+    none = F.array().cast("array<struct<hash:bigint,at:int>>")
     starts = F.when(F.size(words) > 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array().cast("array<int>"))
-    position_mask = F.lit((1 << _POSITION_BITS) - 1)
-
-    def position(x: Column) -> Column:
-        return x.bitwiseAND(position_mask).cast("int")
-
-    def same_hash(x: Column, i: Column) -> Column:
-        return F.shiftright(x.bitwiseXOR(packed[i + 1]), _POSITION_BITS) == 0
-
     neighbours = F.filter(
-        F.transform(packed, lambda x, i: F.when((i < F.size(packed) - 1) & same_hash(x, i), i)), lambda i: i.isNotNull()
+        F.transform(placed, lambda x, i: F.when((i < F.size(placed) - 1) & (x["hash"] == placed[i + 1]["hash"]), i)), lambda i: i.isNotNull()
     )
-    pairs = F.transform(neighbours, lambda i: F.array(position(packed[i]), position(packed[i + 1])))
+    pairs = F.transform(neighbours, lambda i: F.array(placed[i]["at"], placed[i + 1]["at"]))
     equal = F.filter(pairs, lambda p: F.slice(words, p[0] + 1, 3) == F.slice(words, p[1] + 1, 3))
     covered = F.aggregate(
         F.sort_array(F.array_distinct(F.flatten(equal))),
@@ -68,14 +58,14 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
         ),
         lambda state: state["words"],
     )
-    placed = F.transform(hashes, lambda h, i: F.shiftleft(h, _POSITION_BITS).bitwiseOR(i))
-    # Columns of their own are computed once and sorted as plain numbers.
+    in_order = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    # Columns of their own are computed once.
     return (
         df.withColumn("__hashes", F.transform(starts, lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])))
         .withColumn("__repeats", F.size(F.array_distinct(hashes)) < F.size(hashes))
-        .withColumn("__packed", F.when(F.col("__repeats"), F.sort_array(placed)).otherwise(none))
-        .withColumn("n_repeat_words", F.when(F.size(packed) > 0, covered).otherwise(0).cast("bigint"))
-        .drop("__hashes", "__repeats", "__packed")
+        .withColumn("__placed", F.when(F.col("__repeats"), in_order).otherwise(none))
+        .withColumn("n_repeat_words", F.when(F.size(placed) > 0, covered).otherwise(0).cast("bigint"))
+        .drop("__hashes", "__repeats", "__placed")
     )
 
 

@@ -24,6 +24,8 @@ def test_counts_match_brute_force(spark):
     rng = random.Random(5)
     texts = [prose(rng, rng.randrange(1, 150), rng.choice([2, 5, 50])) for _ in range(60)]
     texts += [None, "", " \n\t ", "a", "a b", "a b c", "a b c a b c", "a a a a a", "x|y #\x0b**\nx|y #\x0b**\n \n ", "é😀 ñ\né😀 ñ"]
+    # The hashes of the first and the second three words agree in their lowest 37 bits.
+    texts += ["w532297 x y w657727 x y w532297 x y"]
     rows = by_id(apply_quality_rules(documents(spark, texts), labels(spark, [])))
     for i, text in enumerate(texts):
         counts = expected_counts(text)
