@@ -1,17 +1,22 @@
 """Runnable document jobs: each takes ``(spark, tables_dir)`` and covers whole tables.
 
 ``tables_dir`` holds ``documents`` (``doc_id``, ``text``, ``lang``,
-``source``) and ``labels`` (``doc_id``, ``quality``, ``toxic``).
+``source``), ``labels`` (``doc_id``, ``quality``, ``toxic``) and ``embeddings``
+(``vec_id``, ``embedding``).
 """
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, passages, quality_classifier, quality_rules, secrets, toxicity
+from rxledger.llm import (
+    exact_dedup, language_id, line_dedup, merkle, mixing, near_dedup, packing, passages, quality_classifier, quality_rules, secrets,
+    toxicity, whitening,
+)
 from rxledger.sources.catalog import read_table
 
 
@@ -51,6 +56,41 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likeliest language of every document, learned from four fifths of them.
+
+    The others are chosen by a checksum of the id, so that their languages
+    measure the predictions.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language_id.predict_language(documents, language_id.fit(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 32 leading components, each scaled to variance 1."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest and proof of every document in a Merkle tree over all, and a drill of the verification.
+
+    In the drill, the text of about a third of the documents is put in lower
+    case. Their proofs must no longer lead to the root; all others must.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(tampered, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    proofs = merkle.manifest(documents, fields, presented=merkle.row_digest([*fields[:-1], text]))
+    folded = merkle.fold(F.col("presented"), F.col("siblings"))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", merkle.sibling_digest(F.col("siblings")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4096 tokens.
 
