@@ -8,10 +8,10 @@ maxima, and equal registers become likelier the more two sets overlap.
 Documents that agree in a whole band of registers are compared: first the two
 sketches, by the overlap that makes their registers likeliest, then the full
 sets. A group of such documents is not compared pair by pair. In each round a few
-members are compared with all others, which joins most of them, and the next
-ones come from what is still apart. When a round finds no more links,
-the members still apart are compared across components, as far as their
-distances to the last member allow a link at all.
+members are compared with those they are not yet joined with, which joins most
+of them. Once a round joins only few, those still apart are compared where they
+share one of their rarest shingles. Linked sets always do, and sets that have
+much in common without being linked differ in just these.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm.common import join_by_key, map_batches, materialize
@@ -35,10 +35,9 @@ BASE = 1.001
 RATE = 20.0
 # Pairs estimated this far below the threshold, five standard errors, are not compared in full.
 MARGIN = 0.19
-REACH = 1 - PERCENT / 100  # largest distance of linked sets
-UNLIKELY = REACH + MARGIN  # pairs that their sketches rule out are further apart
-STEP = 0.05
-PICKS = 4  # members of a band that each round compares with all others
+PICKS = 4  # members of a band that each round compares with the others
+WORTHWHILE = 0.1  # rounds go on while they join this share of the members that they compare
+SIZE_CLASS = 1.05  # sizes of one class differ by up to this factor
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -180,40 +179,64 @@ def _with_component(rows: DataFrame, components: DataFrame | None, column: str)
     return rows.join(found, column, "left").withColumn(f"c_{column}", F.coalesce(f"c_{column}", column))
 
 
-def _across_components(members: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Pairs of one band that are in different components and may be linked.
+def shingle_rows(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` (size of the set) and ``shingle`` for every shingle of every text."""
 
-    ``members`` has ``band``, ``a`` (one member of the band), ``b``, the sizes
-    ``n_a`` and ``n_b`` of their sets and the ``distance`` of the two. It is null
-    for pairs that were not compared: those of too different size are at least
-    as far apart as their sizes tell, the others further than ``UNLIKELY``.
-    Linked sets differ by at most ``REACH``, so by the triangle inequality their
-    distances to ``a`` do too. Members are joined by steps of that distance, and
-    one side holds only those outside the component of ``a``.
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text", 1 << 20):
+                hashes, offsets = text_shingles(part.column(1))
+                sizes = np.diff(offsets)
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(np.repeat(sizes, sizes)), pa.array(hashes.view(np.int64))], names=["doc_id", "n", "shingle"]
+                )
+
+    return map_batches(texts.select("doc_id", "text"), spread, "doc_id bigint, n bigint, shingle bigint")
+
+
+def sharing_rare_shingles(shingled: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Pairs ``(a, b)`` from different components, among them all that are linked.
+
+    Each set's shingles are put in order, from rare to common. Up to the first
+    one that two sets share, neither has any of the other's, so the places of
+    that shingle limit what they can share at all. A link needs
+    ``PERCENT / (100 + PERCENT)`` of the sum of both sizes.
     """
-    step = F.coalesce(F.floor(F.col("distance") / STEP), F.lit(-1)).cast("int")
-    by_size = 1 - F.least("n_a", "n_b") / F.greatest("n_a", "n_b")
-    least_distance = F.when(_sizes_allow("n_a", "n_b"), UNLIKELY).otherwise(by_size)
-    placed = materialize(
-        _with_component(_with_component(members, components, "b"), components, "a").select(
-            "band", F.col("b").alias("id"), F.col("n_b").alias("n"), F.col("c_b").alias("component"),
-            (F.col("c_a") != F.col("c_b")).alias("outside"), step.alias("step"), least_distance.alias("least_distance"),
-        ),
-        "placed_members",
+    shared = shingled.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    common = join_by_key(shingled, shared, ["shingle"], "holders").filter("holders > 1")
+    by_rarity = Window.partitionBy("doc_id").orderBy("holders", "shingle")
+    own = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))  # shingles that no other set has come first
+    left = F.col("n") - own - F.row_number().over(by_rarity) + 1  # this shingle and those after it
+    need = PERCENT / (100 + PERCENT)
+    # The smallest partner has PERCENT of a set's own size.
+    first = common.withColumn("left", left).filter(F.col("left") >= F.col("n") * (PERCENT / 100) - 1e-6)
+    placed = materialize(_with_component(first, components, "doc_id").withColumnRenamed("c_doc_id", "component"), "rare_shingles")
+    # Most holders of a shingle are often of one component, and need not meet each other.
+    several = placed.groupBy("shingle").agg(
+        F.mode("component", True).alias("main"), (F.min("component") < F.max("component")).alias("several")
+    )
+    placed = materialize(placed.join(several.filter("several"), "shingle").withColumn("outside", F.col("component") != F.col("main")),
+                         "rare_shingles")
+    size_class = lambda size: F.floor(F.log(size) / np.log(SIZE_CLASS) + 1e-9).cast("int")
+    smaller = placed.filter(F.col("left") >= 2 * need * F.col("n") - 1e-6).select(
+        "shingle", size_class(F.col("n")).alias("size_class"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"),
+        F.col("left").alias("left_b"), F.col("component").alias("c_b"), "outside",
+    )
+    largest = F.least(F.col("n"), F.col("left") / need - F.col("n") + 1e-6)
+    classes = F.sequence(size_class(F.col("n") * (PERCENT / 100)), size_class(F.greatest(largest, F.lit(1))))
+    larger = placed.filter(largest >= F.col("n") * (PERCENT / 100) - 1e-6).select(
+        "shingle", F.explode(classes).alias("size_class"), F.col("doc_id").alias("a"), F.col("n").alias("n_a"),
+        F.col("left").alias("left_a"), F.col("component").alias("c_a"), F.col("outside").alias("outside_a"),
     )
-    reach, last = round(REACH / STEP) + 1, round(1 / STEP)
-    # A little less than the quotient, so that rounding never skips a step.
-    nearest = F.floor((F.col("least_distance") - REACH) / STEP - 1e-6).cast("int")
-    first_step = F.greatest(F.lit(0), F.when(F.col("step") < 0, nearest).otherwise(F.col("step") - reach))
-    last_step = F.when(F.col("step") < 0, last).otherwise(F.least(F.lit(last), F.col("step") + reach))
-    outside = placed.filter("outside").select(
-        "band", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"),
-        F.explode(F.concat(F.array(F.lit(-1)), F.sequence(first_step, last_step))).alias("step"),
+    possible = (
+        (F.col("n_b") <= F.col("n_a")) & (F.col("c_a") != F.col("c_b"))
+        & (F.least("left_a", "left_b") >= need * (F.col("n_a") + F.col("n_b")) - 1e-6)
     )
-    return (
-        outside.join(placed, ["band", "step"]).filter("component <> other_component").filter(_sizes_allow("n", "other_n"))
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    met = larger.join(smaller.filter("outside"), ["shingle", "size_class"]).filter(possible).select("a", "b").unionByName(
+        larger.filter("outside_a").join(smaller.filter("not outside"), ["shingle", "size_class"]).filter(possible).select("a", "b")
     )
+    return met.distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -258,30 +281,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     while True:
         members = _with_component(apart, components, "doc_id")
         # A member of the component with the largest number and of some at random, for every band with several components.
-        picks = [F.min_by("doc_id", F.struct(-F.col("c_doc_id"), "doc_id"))]
-        picks += [F.min_by("doc_id", F.struct(F.xxhash64(F.lit(i), "c_doc_id"), "doc_id")) for i in range(1, PICKS)]
+        member = F.struct("doc_id", F.col("c_doc_id").alias("component"))
+        picks = [F.min_by(member, F.struct(-F.col("c_doc_id"), "doc_id"))]
+        picks += [F.min_by(member, F.struct(F.xxhash64(F.lit(i), "c_doc_id"), "doc_id")) for i in range(1, PICKS)]
         chosen = (
             members.groupBy("band")
             .agg(F.array_distinct(F.array(*picks)).alias("picks"), (F.min("c_doc_id") < F.max("c_doc_id")).alias("several"))
             .filter("several")
         )
-        met = materialize(apart.join(chosen.select("band", "picks"), "band"), "members_met")
-        compared = compare(met.select(F.explode("picks").alias("a"), F.col("doc_id").alias("b")).filter("a <> b"))
-        apart = met.filter(~F.array_contains("picks", F.col("doc_id"))).select("band", F.col("picks")[0].alias("a"), "doc_id")
-        joined = compared.filter(linked).select("a", "b")
-        for side in ("a", "b"):
-            joined = _with_component(joined, components, side)
-        found = materialize(joined.filter("c_a <> c_b").select("a", "b"), "joining_links")
-        if found.isEmpty():
+        met = materialize(members.join(chosen.select("band", "picks"), "band"), "members_met")
+        pairs = met.select("doc_id", "c_doc_id", F.explode("picks").alias("pick")).filter("c_doc_id <> pick.component")
+        found = materialize(compare(pairs.select(F.col("pick.doc_id").alias("a"), F.col("doc_id").alias("b"))).filter(linked).select("a", "b"),
+                            "links_found")
+        apart = met.filter(~F.exists("picks", lambda pick: pick["doc_id"] == F.col("doc_id"))).select("band", "doc_id")
+        n_found = found.count()
+        if n_found:
+            links = found if links is None else links.unionByName(found)
+            components = connected_components(links)
+        if n_found <= WORTHWHILE * pairs.select("doc_id").distinct().count():
             break
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-    near = compared.select("a", "b", (1 - F.col("shared") / F.col("joint")).alias("distance"))
-    both_ways = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
-    still_apart = apart.withColumnRenamed("doc_id", "b").join(both_ways, ["a", "b"], "left")
-    for side in ("a", "b"):
-        still_apart = still_apart.join(different.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
-    rest = compare(_across_components(still_apart, components)).filter(linked).select("a", "b")
+    members = _with_component(apart, components, "doc_id")
+    bands_apart = members.groupBy("band").agg(F.min("c_doc_id").alias("low"), F.max("c_doc_id").alias("high")).filter("low < high")
+    still_apart = apart.join(bands_apart, "band", "left_semi").select("doc_id").distinct()
+    shingled = materialize(shingle_rows(candidates.join(still_apart.hint("merge"), "doc_id", "left_semi")), "shingles")
+    rest = compare(sharing_rare_shingles(shingled, components)).filter(linked).select("a", "b")
     components = connected_components(rest if links is None else links.unionByName(rest))
     reached = components.select(F.col("id").alias("class_id"), "component")
     named = materialize(

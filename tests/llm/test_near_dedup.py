@@ -4,7 +4,7 @@ import numpy as np
 from corpus import by_id, documents, prose
 
 from rxledger.llm.components import connected_components
-from rxledger.llm.near_dedup import _across_components, estimate_similarity, near_duplicates, registers
+from rxledger.llm.near_dedup import estimate_similarity, near_duplicates, registers, sharing_rare_shingles
 from rxledger.llm.words import mix
 
 
@@ -43,22 +43,48 @@ def test_matches_comparing_all_pairs(spark):
     assert {i: tuple(row)[1:] for i, row in rows.items()} == expected(texts)
 
 
-def test_versions_of_a_growing_text_meet_across_components(spark):
-    # Each version holds the shorter ones, so that sizes give the similarity of any two.
-    sizes = [int(40 * 1.05**i) for i in range(40)]
-    similar = lambda i, j: 100 * min(sizes[i], sizes[j]) >= 75 * max(sizes[i], sizes[j])
-    for picked in (0, 20, 39):
-        others = [i for i in range(40) if i != picked]
-        distance = lambda i: 1 - min(sizes[i], sizes[picked]) / max(sizes[i], sizes[picked]) if similar(i, picked) else None
-        members = spark.createDataFrame(
-            [(1, picked, i, distance(i), sizes[picked], sizes[i]) for i in others],
-            "band bigint, a bigint, b bigint, distance double, n_a bigint, n_b bigint",
-        )
-        near = [i for i in range(40) if similar(i, picked)]
-        components = spark.createDataFrame([(i, near[0]) for i in near], "id bigint, component bigint")
-        found = {(row["a"], row["b"]) for row in _across_components(members, components).collect()}
-        apart = lambda i, j: i not in near or j not in near
-        assert found >= {(i, j) for i in others for j in others if i < j and similar(i, j) and apart(i, j)}
+def similar(a, b):
+    return 100 * len(a & b) >= 75 * len(a | b)
+
+
+def rare_pairs(spark, sets, component):
+    rows = [(i, len(s), shingle) for i, s in enumerate(sets) for shingle in s]
+    shingled = spark.createDataFrame(rows, "doc_id bigint, n bigint, shingle bigint").repartition(3)
+    components = spark.createDataFrame([(i, component(i)) for i in range(len(sets))], "id bigint, component bigint")
+    return {tuple(sorted(row)) for row in sharing_rare_shingles(shingled, components).collect()}
+
+
+def test_rare_shingles_lead_to_every_link_between_components(spark):
+    rng = random.Random(3)
+    sets = []
+    for base in range(6):  # versions of one text that grow, and others that lose and gain shingles
+        common = [base * 10_000 + i for i in range(200)]
+        sets += [set(common[: int(40 * 1.05**i)]) for i in range(33)]
+        sets += [set(rng.sample(common, 200 - k)) | {rng.randrange(10**9) for _ in range(k)} for k in range(0, 60, 3)]
+    sets += [{1}, {1, 2}, {1, 2, 3}, {1, 2, 3, 4}]
+    for component in (lambda i: i, lambda i: i % 3, lambda i: 0 if i % 5 else i):
+        linked = {(i, j) for j in range(len(sets)) for i in range(j) if similar(sets[i], sets[j]) and component(i) != component(j)}
+        assert rare_pairs(spark, sets, component) >= linked
+
+
+def test_copies_too_different_for_a_link_form_few_pairs(spark):
+    rng = random.Random(4)
+    # Of each set, a fifth is its own, so that no two are similar enough.
+    sets = [set(rng.sample(range(400), 320)) | {rng.randrange(10**9) for _ in range(80)} for _ in range(300)]
+    assert len(rare_pairs(spark, sets, lambda i: i)) < 300
+
+
+def test_large_group_of_near_copies(spark):
+    rng = random.Random(8)
+    base = prose(rng, 120).split()
+    texts = []
+    for _ in range(400):
+        words = list(base)
+        for _ in range(rng.choice([0, 1, 2, 3, 4, 6, 9])):
+            words[rng.randrange(len(words))] = f"new{rng.random()}"
+        texts.append(" ".join(words))
+    rows = by_id(near_duplicates(documents(spark, texts)))
+    assert {i: tuple(row)[1:] for i, row in rows.items()} == expected(texts)
 
 
 def test_empty_table(spark):
