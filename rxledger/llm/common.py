@@ -37,6 +37,14 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def ship_package(spark: SparkSession) -> None:
     """Give executors this package, which their Python functions import; once per application."""
     sc = spark.sparkContext

@@ -31,8 +31,8 @@ PIECES_PER_SHARD = 4000
 SEARCH_STEPS = 1000  # tries of the local search in each shard
 PAIR_REACH = 6
 END_OF_DOCUMENT = 1
-REMEMBERED_WORDS = 2_000_000  # by each Python worker
-_TEXT_BYTES = 16 << 20  # text whose distinct words are tokenized together
+REMEMBERED_WORDS = 1_000_000  # by each Python worker
+_TEXT_BYTES = 4 << 20  # text whose distinct words are tokenized together
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 

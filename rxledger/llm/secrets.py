@@ -27,12 +27,13 @@ from rxledger.llm.words import pieces, text_bytes
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: ``group`` of each match must have ``least`` characters."""
+    """A kind of secret: ``group`` of each match must have ``least`` characters. The secret is group ``span``."""
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
+    span: int = 0
 
 
 # Assignments to telling names, cloud access keys and long hexadecimal strings.
@@ -47,8 +48,9 @@ FORMAT_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 0, 39),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("address", r"[a-z]+://[^\s/:@]+:[^\s/@]+@"),
+    # These read each long word once: they start only where it does, and their repeats never give back.
+    Rule("jwt", r"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+(eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)", span=1),
+    Rule("address", r"(?<![a-z])[a-z]++://[^\s/:@]++:[^\s/@]++@"),
 )
 _MOST_STRINGS = 64  # alternatives that a part of a pattern is written out to
 
@@ -178,7 +180,7 @@ def find_secrets(
                         for match in pattern.finditer(texts[i] or ""):
                             a, b = match.span(rule.group)
                             if b - a >= rule.least:
-                                spans[i].append((match.start(), order, match.end()))
+                                spans[i].append((match.start(rule.span), order, match.end(rule.span)))
                 found = [[{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in sorted(own)] for own in spans]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, _SPANS)], names=["doc_id", "spans"])
 

@@ -208,10 +208,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col:
         for kind, most in ((1, MAX_TOXIC_EXAMPLES), (0, MAX_CLEAN_EXAMPLES))
     ]
     ids = chosen[0].unionByName(chosen[1]).select(F.col(id_col).alias("__id"), F.col(toxic_col).alias("toxic"))
-    texts = docs.filter(F.length(text_col) <= MAX_EXAMPLE_CHARS)
-    return texts.join(F.broadcast(ids), F.col(id_col) == F.col("__id")).select(
-        F.col("__id").alias("doc_id"), F.col(text_col).alias("text"), "toxic"
-    )
+    texts = docs.filter(F.length(text_col) <= MAX_EXAMPLE_CHARS).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(ids), F.col("doc_id") == F.col("__id")).select("doc_id", "text", "toxic")
 
 
 def _spans(words: Words, toxic: np.ndarray) -> list[list[dict]]:

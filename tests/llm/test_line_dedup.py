@@ -76,6 +76,37 @@ def test_blank_lines_do_not_end_a_block(spark):
     assert rows[2]["removed_lines"] == 0
 
 
+def test_only_borrowed_lines_go(spark):
+    rng = random.Random(9)
+    texts, own, ids = [], [], []
+    for i in range(60):
+        fresh = [prose(rng, 7) for _ in range(rng.choice([0, 1, 4]))]
+        parts = [[line] for line in fresh]
+        # A block of a text whose id is smaller; ids repeat, and every tenth is missing.
+        source = rng.randrange(len(texts)) if i else None
+        if source is not None and ids[source] is not None and ids[source] < i // 2:
+            lines = texts[source].split("\n")
+            at = rng.randrange(len(lines))
+            parts.append([line for line in lines[at : at + 3] if line])
+        rng.shuffle(parts)
+        texts.append("\n".join(line for part in parts for line in part))
+        own.append(fresh)
+        ids.append(None if i % 10 == 9 else i // 2)
+    rows = [(doc_id, text, "en", "s", "x", "y", i) for i, (doc_id, text) in enumerate(zip(ids, texts))]
+    # Columns that the operator adds or uses inside.
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, removed_lines string, line_id string, n int")
+    found = remove_shared_lines(docs.repartition(4))
+    assert found.columns == ["doc_id", "text", "lang", "source", "line_id", "n", "removed_lines"]
+    result = {row["n"]: row for row in found.collect()}
+    assert len(result) == 60
+    for i, row in result.items():
+        kept = [line for line in row["text"].split("\n") if line]
+        if ids[i] is None:
+            assert row["text"] == texts[i]
+        else:
+            assert sorted(kept) == sorted(own[i])
+
+
 def test_no_rows(spark):
     docs = documents(spark, ["a"]).limit(0)
     result = remove_shared_lines(docs)
