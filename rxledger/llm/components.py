@@ -14,11 +14,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b``. In each round every id takes the
     smallest label among its neighbours and then that label's own label, so
     that the distance covered about doubles. Only the number of changed labels
-    reaches the driver.
+    reaches the driver. Before that, all ids that a larger one is linked with
+    are linked with the smallest of them instead, which leaves few links of
+    those that say the same.
     """
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    least = ordered.groupBy("b").agg(F.min("a").alias("least"))
+    stars = ordered.join(least, "b").filter("a <> least").select("least", "a").distinct()
+    thinned = materialize(stars.unionByName(least.select("least", F.col("b").alias("a"))).toDF("a", "b"), "links")
     both = materialize(
-        links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
-        "links",
+        thinned.unionByName(thinned.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links"
     )
     labels = materialize(
         both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("least"))

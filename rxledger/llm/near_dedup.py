@@ -277,7 +277,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return materialize(_compare(materialize(_likely(ordered, candidates), "likely_pairs"), candidates), "compared_pairs")
 
     linked = F.expr(f"100 * shared >= {PERCENT} * joint")
-    links, components = None, None
+    components = None
+
+    def joined(links: DataFrame) -> DataFrame:
+        """The components after adding links."""
+        if components is not None:
+            links = links.unionByName(components.select(F.col("component").alias("a"), F.col("id").alias("b")))
+        return connected_components(links)
+
     while True:
         members = _with_component(apart, components, "doc_id")
         # A member of the component with the largest number and of some at random, for every band with several components.
@@ -296,16 +303,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         apart = met.filter(~F.exists("picks", lambda pick: pick["doc_id"] == F.col("doc_id"))).select("band", "doc_id")
         n_found = found.count()
         if n_found:
-            links = found if links is None else links.unionByName(found)
-            components = connected_components(links)
+            components = joined(found)
         if n_found <= WORTHWHILE * pairs.select("doc_id").distinct().count():
             break
     members = _with_component(apart, components, "doc_id")
     bands_apart = members.groupBy("band").agg(F.min("c_doc_id").alias("low"), F.max("c_doc_id").alias("high")).filter("low < high")
     still_apart = apart.join(bands_apart, "band", "left_semi").select("doc_id").distinct()
     shingled = materialize(shingle_rows(candidates.join(still_apart.hint("merge"), "doc_id", "left_semi")), "shingles")
-    rest = compare(sharing_rare_shingles(shingled, components)).filter(linked).select("a", "b")
-    components = connected_components(rest if links is None else links.unionByName(rest))
+    components = joined(compare(sharing_rare_shingles(shingled, components)).filter(linked).select("a", "b"))
     reached = components.select(F.col("id").alias("class_id"), "component")
     named = materialize(
         classes.join(reached, "class_id", "left")

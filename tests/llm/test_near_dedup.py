@@ -105,3 +105,14 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 3), (3, 4)], "a bigint, b bigint")
     found = {row["id"]: row["component"] for row in connected_components(links).collect()}
     assert found == {**{i: 10 for i in range(10, 61)}, 3: 3, 4: 3, 5: 3}
+
+
+def test_components_of_random_links(spark):
+    rng = random.Random(7)
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(160)] + [(5, 5), (299, 7)] + [(i, 250) for i in range(0, 60, 2)]
+    label = list(range(300))
+    for _ in range(300):
+        for a, b in pairs:
+            label[a] = label[b] = min(label[a], label[b])
+    found = {row["id"]: row["component"] for row in connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()}
+    assert found == {i: label[i] for pair in pairs for i in pair}
