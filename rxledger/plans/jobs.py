@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.operators import quality
-from rxledger.operators.layout import Run, clustered_file_count, published_tables, register_views
+from rxledger.operators.layout import Run, clustered_file_count, published_parts, read_parts, register_views
 from rxledger.plans import model, providers, reports, staging
-from rxledger.plans.warehouse import PrescriberModel
 
 CLUSTER_KEYS = ("state", "specialty")
 
@@ -49,37 +48,46 @@ def full_build(spark: SparkSession, raw: DataFrame, warehouse: str, quality_log:
     fact = run.write_clustered("fct_claims", model.build_fact(stg_claims, drugs, current), CLUSTER_KEYS,
                                num_files=files)
 
-    m = PrescriberModel(spark, warehouse, raw=landed)
     log = quality_log.select(*quality.CHECK_COLUMNS) if quality_log is not None else None
+    checks = standard_checks(landed, stg_providers, stg_claims, fact)
+    full_log = checks if log is None else log.unionByName(checks)
+    dq = run.write("dq_results", full_log)
+    run.publish()
+
+    register_reports(fact, drugs, current, dq)
+    return {
+        "stg_prescribers": stg_providers,
+        "stg_drug_claims": stg_claims,
+        "dim_drug": drugs,
+        "dim_provider": dim,
+        "fct_claims": fact,
+        "dq_results": dq,
+    }
+
+
+def standard_checks(landed: DataFrame, stg_providers: DataFrame, stg_claims: DataFrame, fact: DataFrame) -> DataFrame:
+    """The three checks of every build: missing ids, negative costs, and records that did not reach staging."""
     stamp = quality.run_time()
-    checks = (
+    return (
         quality.null_rate(stg_providers, "npi", "null_npi_rate", "staging", checked_at=stamp)
         .unionByName(quality.no_violations(fact, F.col("total_drug_cost") < 0, "negative_drug_cost", "fact",
                                            checked_at=stamp))
-        .unionByName(quality.reconcile(m.raw, stg_claims, "raw_to_staging_row_reconciliation", "staging",
+        .unionByName(quality.reconcile(landed, stg_claims, "raw_to_staging_row_reconciliation", "staging",
                                        checked_at=stamp))
     )
-    full_log = checks if log is None else log.unionByName(checks)
-    dq = run.write("dq_results", full_log)
-    run.publish()
 
-    providers_view = current.select("npi", "provider_name", "specialty", "state")
+
+def register_reports(fact: DataFrame, drugs: DataFrame, current: DataFrame, quality_log: DataFrame) -> None:
+    """Register the report views over the tables of a build."""
     register_views(
         {
-            REPORT_VIEWS["top_prescribers"]: reports.top_prescribers(fact, providers_view),
+            REPORT_VIEWS["top_prescribers"]: reports.top_prescribers(
+                fact, current.select("npi", "provider_name", "specialty", "state")),
             REPORT_VIEWS["brand_ratio"]: reports.brand_ratio(fact, drugs),
             REPORT_VIEWS["yoy_volume"]: reports.yoy_volume(fact, drugs),
-            REPORT_VIEWS["scorecard"]: quality.scorecard(dq),
+            REPORT_VIEWS["scorecard"]: quality.scorecard(quality_log),
         }
     )
-    return {
-        "stg_prescribers": stg_providers,
-        "stg_drug_claims": stg_claims,
-        "dim_drug": drugs,
-        "dim_provider": dim,
-        "fct_claims": fact,
-        "dq_results": dq,
-    }
 
 
 def refresh(spark: SparkSession, raw: DataFrame, warehouse: str, year: int, as_of: _dt.date,
@@ -91,17 +99,17 @@ def refresh(spark: SparkSession, raw: DataFrame, warehouse: str, year: int, as_o
     ``warehouse``; ``dimension`` and ``quality_log`` seed a warehouse with
     no published run. Tables the refresh does not rewrite are carried over.
     """
-    previous = published_tables(spark, warehouse)
+    previous = published_parts(spark, warehouse)
     if "dim_provider" in previous:
-        dimension = spark.read.parquet(previous["dim_provider"])
+        dimension = read_parts(spark, previous["dim_provider"])
     if "dq_results" in previous:
-        quality_log = spark.read.parquet(previous["dq_results"])
+        quality_log = read_parts(spark, previous["dq_results"])
     if dimension is None:
         raise ValueError("no published provider dimension and none given")
 
     run = Run(spark, warehouse, "refresh")
-    for name, path in previous.items():
-        run.carry(name, path)
+    for name in previous.keys() - {"stg_prescribers", "stg_drug_claims", "dim_provider", "dq_results"}:
+        run.carry(name, *previous[name])
     stg_providers = run.write("stg_prescribers", staging.stage_providers(raw))
     stg_claims = run.write("stg_drug_claims", staging.stage_claims(raw))
     source = staging.stage_providers_for_year(raw, year)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def _missing_pairs(pairs: DataFrame, prior: DataFrame) -> DataFrame:
 
 
 def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_safe: bool = False,
-               salt_buckets: int | None = None) -> DataFrame:
+               salt_buckets: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Claims fact: drug surrogate key looked up, provider state and specialty
     copied in.
 
@@ -82,7 +84,8 @@ def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_s
     With ``null_safe`` the drug lookup matches NULL names too, so claims
     with a missing brand or generic name keep their place in the fact.
     ``salt_buckets`` splits every provider id over that many tasks
-    explicitly, for sessions without adaptive skew-join handling.
+    explicitly, for sessions without adaptive skew-join handling. ``keep``
+    names further columns of ``providers``, which come first in the fact.
     """
     drug_side = drugs.select("drug_key", "drug_name", "generic_name")
     if null_safe:
@@ -91,9 +94,9 @@ def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_s
         with_key = claims.join(d, cond, "inner").drop("__d_name", "__d_generic")
     else:
         with_key = claims.join(drug_side, ["drug_name", "generic_name"], "inner")
-    provider_side = providers.select("npi", "state", "specialty")
+    provider_side = providers.select("npi", "state", "specialty", *keep)
     if salt_buckets and salt_buckets > 1:
         fact = salted_join(with_key, provider_side, "npi", salt_buckets)
     else:
         fact = with_key.join(provider_side, "npi", "inner")
-    return fact.select(*FACT_COLUMNS)
+    return fact.select(*keep, *FACT_COLUMNS)

@@ -14,7 +14,7 @@ from rxledger.operators.layout import Run, append_rows
 from rxledger.sources import landing
 from rxledger.sources.landing import BYTE_ORDER_MARK
 from rxledger.sources.catalog import LANDING_COLUMNS, landed_records, read_table
-from rxledger.sources.load_history import loaded_files, recent_loads, reconcile_with_history
+from rxledger.sources.load_history import history_rows, loaded_files, recent_loads, reconcile_with_history
 
 _FIELD_SQL = '(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
 _BODY = "regexp_replace(line, '\\r$', '')"
@@ -126,39 +126,39 @@ def load_new_files(spark: SparkSession, lines: DataFrame, history_path: str, lan
     into the landing table under ``landing_root``; record them. Returns the
     records loaded by this call.
 
-    Each call writes its records and rejects into a folder of its own load
-    id, then appends a commit row per file, then the history rows. Readers
+    Each call parses the text once, into a folder of its own load id that holds
+    good and rejected lines apart, then appends a commit row per file, then the history rows. Readers
     (:func:`committed_records`) see only the newest committed load of each
     file, so a call stopped at any point and rerun loads every file exactly
     once.
     """
     load_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    done = loaded_files(spark.read.parquet(history_path))
-    pending = lines.join(done, "src_file", "left_anti").checkpoint(eager=True)
-    records = landing.parse_records(pending)
-    records.write.mode("overwrite").parquet(f"{landing_root}/raw_partd_prescribers/load_id={load_id}")
-    landing.rejected_lines(pending).write.mode("overwrite").parquet(
-        f"{landing_root}/rejected_lines/load_id={load_id}"
-    )
-    audit = landing.load_audit(pending).checkpoint(eager=True)
+    history = spark.read.parquet(history_path)
+    pending = lines.join(loaded_files(history), "src_file", "left_anti")
+    parsed = landing.write_parsed(pending, f"{landing_root}/parsed/load_id={load_id}")
+    audit = landing.parsed_audit(parsed).checkpoint(eager=True)
     audit.select(F.lit(load_id).alias("load_id"), F.col("file_name").alias("src_file")).write.mode(
         "append"
     ).parquet(f"{landing_root}/_load_commits")
-    history = spark.read.parquet(history_path)
-    aligned = audit.select(
-        *[F.col(f.name).cast(f.dataType) if f.name in audit.columns else F.lit(None).cast(f.dataType).alias(f.name)
-          for f in history.schema.fields]
-    )
-    append_rows(aligned, history_path)
-    return spark.read.parquet(f"{landing_root}/raw_partd_prescribers/load_id={load_id}")
+    append_rows(history_rows(audit, history), history_path)
+    return parsed.filter(F.col("kind") == landing.GOOD).select("src_file", "line_no", *LANDING_COLUMNS)
+
+
+def committed_records(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Good records from the newest committed load of each file."""
+    return _committed(spark, landing_root, landing.GOOD).select("src_file", "line_no", *LANDING_COLUMNS)
+
+
+def committed_rejects(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Rejected lines from the newest committed load of each file."""
+    return _committed(spark, landing_root, landing.REJECTED).select("src_file", "line_no", "line")
 
 
-def committed_records(spark: SparkSession, landing_root: str, table: str = "raw_partd_prescribers") -> DataFrame:
-    """Records of ``table`` from the newest committed load of each file."""
+def _committed(spark: SparkSession, landing_root: str, kind: str) -> DataFrame:
     commits = spark.read.parquet(f"{landing_root}/_load_commits")
     newest = commits.groupBy("src_file").agg(F.max("load_id").alias("load_id"))
-    rows = spark.read.parquet(f"{landing_root}/{table}")
-    return rows.join(newest, ["src_file", "load_id"], "left_semi").drop("load_id")
+    rows = spark.read.parquet(f"{landing_root}/parsed").filter(F.col("kind") == kind)
+    return rows.join(newest, ["src_file", "load_id"], "left_semi")
 
 
 def landing_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

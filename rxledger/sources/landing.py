@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.config import new_run_dir
 from rxledger.sources.catalog import LANDING_COLUMNS, LANDING_TABLE_NAME
 
 # Field grammar (Java regex, possessive quantifiers: linear time, no deep
@@ -91,10 +92,44 @@ def rejected_lines(lines: DataFrame, n_fields: int = len(LANDING_COLUMNS)) -> Da
     )
 
 
+# Kinds of lines in a parsed load.
+GOOD, REJECTED, NO_RECORD = "record", "rejected", "none"
+
+
+def write_parsed(lines: DataFrame, path: str, extra: dict[str, Column] | None = None,
+                 columns: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
+    """Parse lines in one pass over their text, and write good and rejected ones apart.
+
+    The table at ``path`` has the fields of good records, ``line`` (the text of
+    rejected ones) and ``extra`` columns, in one folder for each ``kind``. Headers
+    and empty lines are kept without their text, so that every file is counted.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("body")), F.lit(f",({FIELD})"), 1)
+    kind = F.when(~F.col("is_record"), NO_RECORD).when(F.col("is_good"), GOOD).otherwise(REJECTED)
+    parsed = classify_lines(lines, len(columns)).withColumn("kind", kind).withColumn("__f", F.when(F.col("kind") == GOOD, fields))
+    out = parsed.select(
+        "src_file", F.col("line_no").cast("bigint").alias("line_no"),
+        *[_null_token(_unquote(F.get("__f", F.lit(i)))).alias(name) for i, name in enumerate(columns)],
+        F.when(F.col("kind") == REJECTED, F.col("line")).alias("line"),
+        *[value.alias(name) for name, value in (extra or {}).items()], "kind",
+    )
+    out.write.partitionBy("kind").parquet(path)
+    return lines.sparkSession.read.schema(out.schema).parquet(path)  # also where no line was written
+
+
+def parsed_audit(parsed: DataFrame, loaded_at: Column | None = None, table_name: str = LANDING_TABLE_NAME) -> DataFrame:
+    """The load audit of a parsed table, without reading any text again."""
+    return _audit(parsed.select("src_file", (F.col("kind") != NO_RECORD).alias("is_record"), (F.col("kind") == GOOD).alias("is_good")),
+                  loaded_at, table_name)
+
+
 def load_audit(lines: DataFrame, loaded_at: Column | None = None, table_name: str = LANDING_TABLE_NAME,
                n_fields: int = len(LANDING_COLUMNS)) -> DataFrame:
     """Per file: record lines parsed, good records loaded, errors and a status."""
-    classified = classify_lines(lines, n_fields)
+    return _audit(classify_lines(lines, n_fields), loaded_at, table_name)
+
+
+def _audit(classified: DataFrame, loaded_at: Column | None, table_name: str) -> DataFrame:
     per_file = classified.groupBy("src_file").agg(
         F.sum(F.col("is_record").cast("int")).cast("bigint").alias("row_parsed"),
         F.sum((F.col("is_record") & F.col("is_good")).cast("int")).cast("bigint").alias("row_count"),
@@ -137,30 +172,32 @@ def read_landing_files(spark, path: str) -> DataFrame:
     """Lines of the delimited files under ``path`` as ``src_file, line_no, line``.
 
     Files are read as splittable text (``\\n`` separates lines, so a final
-    carriage return stays in the line for the parser to drop). Line numbers
-    are exact without reading any file whole: rows are numbered within each
-    read split, and a small table of per-split line counts (one row per file
-    split) gives every split its offset within its file. The text is read
-    once for the counts and once for the lines, in the same splits; no copy of
-    it is kept.
+    carriage return stays in the line for the parser to drop). One scan writes the
+    lines to the shared folder, numbered within each split as it was read. Line
+    counts per split, one row each, then give every split its offset within its
+    file. They come from what was written, so they fit whatever splits Spark chose,
+    and the text is neither read twice nor shuffled.
     """
     from pyspark.sql import Window
 
     raw = spark.read.option("lineSep", "\n").text(path)
-    numbered = raw.select(
+    written = new_run_dir(spark, "landing_lines")
+    raw.select(
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_name").alias("src_file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),
         F.col("value").alias("line"),
-    )
+    ).write.parquet(written)
+    numbered = spark.read.parquet(written)
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         numbered.groupBy("__path", "__block")
         .agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
         .withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
     )
-    return numbered.join(blocks, ["__path", "__block"]).select(
+    # One row per split of the files: small enough to broadcast whatever the text.
+    return numbered.join(F.broadcast(blocks), ["__path", "__block"]).select(
         "src_file",
         (F.col("__before") + F.col("__row") - F.col("__first") + 1).cast("bigint").alias("line_no"),
         "line",

@@ -54,3 +54,10 @@ def reconcile_with_history(raw: DataFrame, history: DataFrame, table_name: str =
     return present.join(reported, "src_file", "left").select(
         F.col("src_file").alias("file_name"), "rows_present", "distinct_lines", "rows_reported"
     )
+
+
+def history_rows(audit: DataFrame, history: DataFrame) -> DataFrame:
+    """Audit rows with the columns and types of the history; those that the audit lacks are NULL."""
+    return audit.select(
+        *[(F.col(f.name) if f.name in audit.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in history.schema.fields]
+    )

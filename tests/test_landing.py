@@ -95,6 +95,20 @@ def test_reading_files_reproduces_lines_and_numbers(spark, small_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_no_line_is_lost_when_splits_change_during_the_read(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "a.csv").write_text("".join(f"{i},{'x' * 90}\n" for i in range(40_000)), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300000")
+    try:
+        lines = landing.read_landing_files(spark, str(folder))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "70000")
+        wrong = lines.filter(F.split("line", ",")[0].cast("bigint") != F.col("line_no") - 1).count()
+        assert (lines.count(), lines.select("line_no").distinct().count(), wrong) == (40_000, 40_000, 0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 _TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\tXé')), max_size=6)
 
 
