@@ -108,6 +108,25 @@ def as_of(dim: DataFrame, day: _dt.date | str) -> DataFrame:
     return dim.filter((F.col("effective_date") <= d) & (d <= F.col("expiry_date")))
 
 
+def split_redundant(dim: DataFrame, key_col: str, natural_key: str) -> tuple[DataFrame, DataFrame]:
+    """``(versions to keep, versions to remove)`` so that none starts on the same day as another or ends before it starts.
+
+    Of the versions of a key that start on one day, the one that lasts longest
+    stays, then the one with the smallest surrogate key.
+    """
+    lasting = F.col("expiry_date") >= F.col("effective_date")
+    order = Window.partitionBy(natural_key, "effective_date").orderBy(F.desc("expiry_date"), key_col)
+    ranked = dim.withColumn("__nth", F.when(lasting, F.row_number().over(order)))  # inverted ones come last in their order
+    return ranked.filter("__nth = 1").drop("__nth"), ranked.filter("__nth is null or __nth > 1").drop("__nth")
+
+
+def close_overlaps(dim: DataFrame, natural_key: str) -> DataFrame:
+    """End every version before the next one of its key starts; exactly the open-ended ones are current."""
+    following = F.lead("effective_date").over(Window.partitionBy(natural_key).orderBy("effective_date"))
+    closed = dim.withColumn("expiry_date", F.least("expiry_date", F.date_sub(following, 1)))
+    return closed.withColumn("is_current", F.col("expiry_date") == _date(OPEN_END)).select(*dim.columns)
+
+
 def integrity_issues(dim: DataFrame, natural_key: str) -> DataFrame:
     """One row per (key, issue) breaking Type 2 rules, with the rows involved.
 

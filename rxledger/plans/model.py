@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.text import display_name, generic_flag
 from rxledger.operators.joins import salted_join
 from rxledger.operators.keys import assign_keys, next_key
+from rxledger.plans.providers import version_by_year
 
 FACT_COLUMNS = (
     "npi",
@@ -100,3 +101,26 @@ def build_fact(claims: DataFrame, drugs: DataFrame, providers: DataFrame, null_s
     else:
         fact = with_key.join(provider_side, "npi", "inner")
     return fact.select(*keep, *FACT_COLUMNS)
+
+
+def fact_as_of(claims: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every claim with both drug names, and the provider version valid when its year was loaded.
+
+    Claims whose provider had no valid version keep their place, with NULLs.
+    """
+    named = claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull())
+    years = claims.agg(F.min("reporting_year"), F.max("reporting_year")).first()
+    versions = version_by_year(dim, *(year or 0 for year in years))
+    return named.join(versions, ["npi", "reporting_year"], "left").select(
+        "npi", "drug_name", "generic_name", "provider_key", "state", "specialty", "claim_count", "beneficiary_count",
+        "total_drug_cost", "total_day_supply", "reporting_year",
+    )
+
+
+def fact_with_latest_provider(claims: DataFrame, latest_providers: DataFrame) -> DataFrame:
+    """Every claim with both drug names once, with the state and specialty its provider has in the newest record."""
+    named = claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull())
+    return named.join(latest_providers.select("npi", "state", "specialty"), "npi").select(
+        "npi", "drug_name", "generic_name", "state", "specialty", "claim_count", "beneficiary_count", "total_drug_cost",
+        "total_day_supply", "reporting_year",
+    )

@@ -76,3 +76,20 @@ def history(dim: DataFrame, npi: int | None = None) -> DataFrame:
         chosen = dim.filter(F.col("npi") == F.lit(npi))
     return chosen.select("provider_key", "npi", "provider_name", "specialty", "effective_date", "expiry_date",
                          "is_current")
+
+
+def version_by_year(dim: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The version of each provider that was valid when a data year was loaded, on May 1 two years later.
+
+    One row per id and year that has one. Of several valid versions, the one
+    that started last counts, then the one with the greatest key. Every version
+    is spread over the years it covers, so that claims find theirs by equality.
+    """
+    day_of = lambda date: F.make_date(F.year(date), F.lit(5), F.lit(1))
+    first = F.year("effective_date") - 2 + (F.col("effective_date") > day_of("effective_date")).cast("int")
+    last = F.year("expiry_date") - 2 - (F.col("expiry_date") < day_of("expiry_date")).cast("int")
+    first, last = F.greatest(first, F.lit(first_year)), F.least(last, F.lit(last_year))
+    covered = dim.withColumn("reporting_year", F.explode(F.when(first <= last, F.sequence(first, last))))
+    return covered.groupBy("npi", "reporting_year").agg(
+        F.max_by(F.struct("provider_key", "state", "specialty"), F.struct("effective_date", "provider_key")).alias("v")
+    ).select("npi", "reporting_year", "v.*")

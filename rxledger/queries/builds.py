@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxledger.config import new_run_dir
+from rxledger.operators.changes import row_changes
 from rxledger.operators.layout import Run, published_parts, read_parts, remove_old_runs
-from rxledger.plans import jobs, update, yearly
+from rxledger.plans import jobs, model, staging, update, yearly
 from rxledger.sources.catalog import landed_records, read_table, table_path
 
 
@@ -87,3 +89,22 @@ def warehouse_update(spark: SparkSession, tables_dir: str, year: int = 2024, as_
         spark, read_table(spark, tables_dir, "landing_csv"), warehouse or new_run_dir(spark, "warehouse_update"), year, as_of,
         start={name: table_path(tables_dir, table) for name, table in start.items()},
     )
+
+
+def change_feed(spark: SparkSession, tables_dir: str,
+                until: _dt.datetime = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
+    """What changed in the fact between the records loaded before ``until`` and all of them.
+
+    Publishes the fact of both, the later one together with the changes, which
+    make the later fact out of the earlier one.
+    """
+    warehouse, landed = new_run_dir(spark, "change_feed"), landed_records(spark, tables_dir)
+    before = None
+    for raw in (landed.filter(F.col("loaded_at") < F.timestamp_micros(F.lit(int(until.timestamp() * 1_000_000)))), landed):
+        run = Run(spark, warehouse, "change_feed")
+        fact = run.write("fct_claims", model.fact_with_latest_provider(staging.stage_claims(raw), staging.stage_providers_latest(raw)))
+        if before is not None:
+            changed = run.write("fct_changes", row_changes(before, fact))
+        run.publish()
+        before = fact
+    return changed

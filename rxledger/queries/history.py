@@ -195,3 +195,13 @@ def scd2_replay_years(spark: SparkSession, tables_dir: str, first: int = SEED_YE
     out = run.write("dim_provider", dim)
     run.publish()
     return out
+
+
+def scd2_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The provider history with at most one version of each provider on any day. Removed versions are kept apart."""
+    run = Run(spark, new_run_dir(spark, "scd2_repair"), "scd2_repair")
+    kept, removed = scd.split_redundant(read_table(spark, tables_dir, "provider_history"), "provider_key", "npi")
+    repaired = run.write("dim_provider", scd.close_overlaps(kept, "npi").select(*providers.DIMENSION_COLUMNS))
+    run.write("removed_versions", removed)
+    run.publish()
+    return repaired

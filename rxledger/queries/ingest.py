@@ -174,3 +174,18 @@ def load_history_recent(spark: SparkSession, tables_dir: str, until: _dt.datetim
 def load_history_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows present per landed file against the count its last load reported."""
     return reconcile_with_history(landed_records(spark, tables_dir), read_table(spark, tables_dir, "load_history"))
+
+
+def ingest_by_header(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """Load files whose columns come in any order or are partly missing, by the names in their headers.
+
+    Returns the good records. Bad ones are kept with their text, and files whose
+    header is at fault are refused whole and listed with the names in question.
+    """
+    lines = _lines(spark, tables_dir) if lines is None else lines
+    run = Run(spark, new_run_dir(spark, "ingest_by_header"), "ingest_by_header")
+    headers = run.write("headers", landing.read_headers(lines))
+    run.write("refused_files", headers.filter("refused").select("src_file", "at_fault"))
+    parsed = run.write("parsed_lines", landing.parse_by_header(lines, headers))
+    run.publish()
+    return parsed.filter("is_good").drop("line", "is_good")

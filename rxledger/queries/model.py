@@ -111,3 +111,9 @@ def fact_claims_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact built against one staged provider row per id."""
     m = PrescriberModel(spark, tables_dir)
     return m.fact_against(m.stage_providers_latest)
+
+
+def fact_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every claim once, with the provider version that was valid when its year was loaded."""
+    m = PrescriberModel(spark, tables_dir)
+    return model.fact_as_of(m.stage_claims, m.provider_history)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.config import new_run_dir, shared_dir
-from rxledger.operators import quality
-from rxledger.operators.layout import append_rows
+from rxledger.operators import drift, quality
+from rxledger.operators.layout import Run, append_rows, published_parts, read_parts
+from rxledger.plans.staging import MEASURES
 from rxledger.plans.warehouse import PrescriberModel
 from rxledger.queries.model import MODEL_CTES
 from rxledger.queries.sqltext import round_ratio_sql, with_ctes
@@ -168,3 +169,20 @@ def dq_log(spark: SparkSession, tables_dir: str, log_path: str | None = None) ->
         log_path = f"{new_run_dir(spark, 'dq_log')}/dq_results"
         read_table(spark, tables_dir, "dq_results").select(*quality.CHECK_COLUMNS).write.parquet(log_path)
     return log_checks(spark, PrescriberModel(spark, tables_dir), log_path)
+
+
+def load_drift(spark: SparkSession, tables_dir: str, limit: float = 0.1, warehouse: str | None = None) -> DataFrame:
+    """Warn of data years whose measures are distributed unlike those of the years before.
+
+    Only sketches of a year are kept, in ``warehouse`` if given, and later calls
+    read no records of years that have them.
+    """
+    run = Run(spark, warehouse or new_run_dir(spark, "load_drift"), "load_drift")
+    previous = published_parts(spark, run.warehouse).get("year_sketches", [])
+    claims = PrescriberModel(spark, tables_dir).stage_claims
+    if previous:
+        known = [row[0] for row in read_parts(spark, previous).select("reporting_year").distinct().collect()]
+        claims = claims.filter(~F.col("reporting_year").isin(known))
+    sketches = run.add_part("year_sketches", drift.summarise(claims, [name for name, _, _ in MEASURES], "reporting_year"), previous)
+    run.publish()
+    return drift.drift(sketches, "reporting_year", limit)

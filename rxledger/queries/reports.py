@@ -7,9 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.config import new_run_dir
 from rxledger.functions.masking import apply_masks, PRIVILEGED_ROLES
 from rxledger.operators.ranking import first_per_key
-from rxledger.plans import reports
+from rxledger.plans import reports, running_report
 from rxledger.plans.staging import stage_claims
 from rxledger.plans.warehouse import PrescriberModel
 from rxledger.sources.catalog import landed_records
@@ -18,6 +19,17 @@ from rxledger.sources.catalog import landed_records
 TOP_PRESCRIBERS_VIEW = "v_top_10_prescribers_by_state"
 
 
+def reports_by_load(spark: SparkSession, tables_dir: str, withdrawn: str = "_late", warehouse: str | None = None) -> DataFrame:
+    """Yearly drug totals after adding every load, then taking out the files with ``withdrawn`` in their names.
+
+    A ``warehouse`` keeps the sums of earlier calls, whose records are not read again.
+    """
+    warehouse = warehouse or new_run_dir(spark, "reports_by_load")
+    running_report.add_loads(spark, landed_records(spark, tables_dir), warehouse)
+    running_report.withdraw(spark, warehouse, F.contains(F.col("src_file"), F.lit(withdrawn)))
+    return running_report.report(spark, warehouse)
+
+
 def top_prescribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten prescribers by drug spend per state, ties kept."""
     m = PrescriberModel(spark, tables_dir)

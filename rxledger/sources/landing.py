@@ -168,6 +168,54 @@ def header_check(lines: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) ->
     )
 
 
+def _split(body: Column) -> Column:
+    """The fields of a line as they stand there; joined again they give the line only if all its quotes close."""
+    return F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(f",({FIELD})"), 1)
+
+
+def read_headers(lines: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
+    """Per file: ``names`` in its header, those ``at_fault``, and ``refused``.
+
+    Names are compared without regard to case and outer spaces. A file is refused
+    without a header, and if a name is unknown, blank or repeated or a quote does
+    not close.
+    """
+    known = F.array(*[F.lit(name.lower()) for name in columns])
+    body = F.regexp_replace(without_final_cr(F.col("line")), f"^{BYTE_ORDER_MARK}", "")
+    headers = lines.groupBy("src_file").agg(F.max(F.when(F.col("line_no") == 1, body)).alias("header"))
+    fields = headers.withColumn("fields", _split(F.col("header"))).withColumn(
+        "names", F.transform("fields", lambda field: F.lower(F.trim(_unquote(field))))
+    )
+    wrong = lambda name: ~F.array_contains(known, name) | (F.size(F.filter("names", lambda other: other == name)) > 1)
+    closed = F.array_join("fields", ",") == F.col("header")
+    at_fault = F.when(closed, F.array_distinct(F.filter("names", wrong))).otherwise(F.array("header"))
+    return fields.withColumn("at_fault", at_fault).select(
+        "src_file", "names", "at_fault", (F.col("header").isNull() | ~closed | (F.size("at_fault") > 0)).alias("refused")
+    )
+
+
+def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
+    """Record lines of the files not refused, with each field where the file's header puts it.
+
+    ``src_file``, ``line_no``, one column per field (NULL if the header lacks it),
+    ``line`` (the text of bad records), and ``is_good``, false if the number of fields differs from the
+    header's or a quote does not close.
+    """
+    of_file = headers.filter("not refused").select("src_file", "names")
+    records = lines.filter("line_no > 1").withColumn("body", without_final_cr(F.col("line"))).filter("body <> ''")
+    split = records.join(of_file, "src_file").withColumn("fields", _split(F.col("body")))
+    good = (F.size("fields") == F.size("names")) & (F.array_join("fields", ",") == F.col("body"))
+
+    def field(name: str) -> Column:
+        place = F.array_position("names", name.lower()).cast("int")
+        return F.when(F.col("is_good") & (place > 0), _null_token(_unquote(F.get("fields", place - 1)))).alias(name)
+
+    return split.withColumn("is_good", good).select(
+        "src_file", F.col("line_no").cast("bigint").alias("line_no"), *map(field, columns),
+        F.when(~F.col("is_good"), F.col("line")).alias("line"), "is_good",
+    )
+
+
 def read_landing_files(spark, path: str) -> DataFrame:
     """Lines of the delimited files under ``path`` as ``src_file, line_no, line``.
 
