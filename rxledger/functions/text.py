@@ -25,21 +25,24 @@ def clean_text(c: str | Column, upper: bool = False) -> Column:
     return F.upper(cleaned) if upper else cleaned
 
 
-def strict_key(c: str | Column, what: str = "provider id") -> Column:
-    """Parse a text id (trimmed of spaces) as BIGINT, failing the job otherwise.
+def has_key(c: str | Column, what: str = "provider id") -> Column:
+    """Whether a text id is present; one that is no plain integer fails the job.
 
-    NULL stays NULL. Any other value that is not a plain integer, a blank or a
-    tab-padded id included, raises an error when the plan runs, so a bad
-    input can never be silently staged.
+    Blank and tab-padded ids fail too, so a bad input can never be silently
+    staged.
     """
-    trimmed = F.trim(_col(c))
     return (
-        F.when(_col(c).isNull(), F.lit(None).cast("bigint"))
-        .when(trimmed.rlike(INTEGER_TEXT), trimmed.cast("bigint"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"not an integer {what}: '"), _col(c), F.lit("'"))).cast("bigint"))
+        F.when(_col(c).isNull(), F.lit(False))
+        .when(F.trim(_col(c)).rlike(INTEGER_TEXT), F.lit(True))
+        .otherwise(F.raise_error(F.concat(F.lit(f"not an integer {what}: '"), _col(c), F.lit("'"))).cast("boolean"))
     )
 
 
+def strict_key(c: str | Column, what: str = "provider id") -> Column:
+    """Parse a text id (trimmed of spaces) as BIGINT; NULL stays NULL, anything else fails the job."""
+    return F.when(has_key(c, what), F.trim(_col(c)).cast("bigint"))
+
+
 def display_name(last: str | Column, first: str | Column, propagate_nulls: bool = False) -> Column:
     """``"last, first"``, skipping a NULL part; both NULL gives ``''``.
 

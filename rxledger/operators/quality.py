@@ -56,11 +56,12 @@ def _finish(counts: DataFrame, check_name: str, layer: str, status: Column,
     )
 
 
-def _counts(df: DataFrame, failed: Column) -> DataFrame:
+def _counts(df: DataFrame, failed: Column, records: str | None = None) -> DataFrame:
     # sum() over no rows is NULL, which the status rules rely on.
+    number = F.lit(1) if records is None else F.col(records)
     return df.agg(
-        F.count(F.lit(1)).alias("records_checked"),
-        F.sum(F.when(failed, F.lit(1)).otherwise(F.lit(0))).alias("records_failed"),
+        F.coalesce(F.sum(number), F.lit(0)).alias("records_checked"),
+        F.sum(F.when(failed, number).otherwise(F.lit(0))).alias("records_failed"),
     )
 
 
@@ -75,10 +76,13 @@ def null_rate(df: DataFrame, column: str, check_name: str, layer: str, max_pct:
 
 
 def no_violations(df: DataFrame, violation: Column, check_name: str, layer: str, fail_status: str = "FAIL",
-                  checked_at: _dt.datetime | Column | None = None) -> DataFrame:
+                  checked_at: _dt.datetime | Column | None = None, records: str | None = None) -> DataFrame:
     """Rows matching ``violation``; PASS only when there are none, else
-    ``fail_status`` (also on empty input, where the count is NULL)."""
-    counts = _counts(df, violation)
+    ``fail_status`` (also on empty input, where the count is NULL).
+
+    Where the rows are sums, ``records`` names the column that says of how many.
+    """
+    counts = _counts(df, violation, records)
     status = F.when(F.col("records_failed") == 0, F.lit("PASS")).otherwise(F.lit(fail_status))
     return _finish(counts, check_name, layer, status, checked_at)
 

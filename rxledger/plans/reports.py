@@ -42,6 +42,26 @@ def staged_spend(claims: DataFrame, providers: DataFrame, extra_keys: Sequence[s
     return per_npi.join(rows, "npi").select("npi", *extra_keys, (F.col("cost") * F.col("rows")).cast(SPEND).alias("total_drug_cost"))
 
 
+def staged_totals(
+    claims: DataFrame, providers: DataFrame, claim_keys: Sequence[str], provider_keys: Sequence[str] = ()
+) -> DataFrame:
+    """``cost``, ``claims`` and ``records`` of the claims fact per key, without building it.
+
+    ``claim_keys`` are columns of the claims, ``provider_keys`` of the provider
+    rows, each of which counts a claim of its id once. Both sides are summed per
+    id before they meet, so no join sees single claims of a frequent id.
+    """
+    named = claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull())
+    per_npi = named.groupBy("npi", *claim_keys).agg(
+        F.sum("total_drug_cost").alias("cost"), F.sum("claim_count").alias("claims"), F.count(F.lit(1)).alias("records")
+    )
+    rows = providers.groupBy("npi", *provider_keys).agg(F.count(F.lit(1)).alias("rows"))
+    total = lambda name, dtype: F.sum(F.col(name) * F.col("rows")).cast(dtype).alias(name)
+    return per_npi.join(rows, "npi").groupBy(*claim_keys, *provider_keys).agg(
+        total("cost", SPEND), total("claims", "bigint"), total("records", "bigint")
+    )
+
+
 def top_prescribers(fact: DataFrame, providers: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` prescribers by spend per state, dense-ranked, ties kept."""
     spend = spend_by_provider(fact, providers)
@@ -61,23 +81,20 @@ def rank_overflow(top: DataFrame, n: int = 10) -> DataFrame:
     return groups_over(top, ["state"], n, "prescriber_count")
 
 
-def _claims_by_flag(fact: DataFrame, drugs: DataFrame, group: Sequence[str]) -> DataFrame:
+def brand_ratio(fact: DataFrame, drugs: DataFrame, group: Sequence[str] = ("specialty",)) -> DataFrame:
+    """Brand and generic claim totals and brand share per ``group`` of a fact."""
     per_drug = fact.groupBy(*group, "drug_key").agg(F.sum("claim_count").alias("claims"))
-    flagged = per_drug.join(drugs.select("drug_key", "is_generic"), "drug_key")
-    return flagged.groupBy(*group).agg(
-        F.sum(F.when(F.col("is_generic") == "N", F.col("claims")).otherwise(F.lit(0))).cast("bigint").alias("brand_claims"),
-        F.sum(F.when(F.col("is_generic") == "Y", F.col("claims")).otherwise(F.lit(0))).cast("bigint").alias("generic_claims"),
-    )
+    return brand_share(per_drug.join(drugs.select("drug_key", "is_generic"), "drug_key"), group)
 
 
-def brand_ratio(fact: DataFrame, drugs: DataFrame, group: Sequence[str] = ("specialty",)) -> DataFrame:
-    """Brand and generic claim totals and brand share per ``group``.
+def brand_share(totals: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Brand and generic claim totals and brand share per ``group`` of sums by ``is_generic``.
 
     The share is ``brand / (brand + generic)`` rounded half away from zero
     to 4 places from the exact fraction; NULL when the total is 0.
     """
-    totals = _claims_by_flag(fact, drugs, list(group))
-    return totals.withColumn(
+    claims = lambda flag: F.sum(F.when(F.col("is_generic") == flag, F.col("claims")).otherwise(F.lit(0))).cast("bigint")
+    return totals.groupBy(*group).agg(claims("N").alias("brand_claims"), claims("Y").alias("generic_claims")).withColumn(
         "brand_ratio",
         exact_round_ratio(F.col("brand_claims"), F.col("brand_claims") + F.col("generic_claims"), 4),
     )
@@ -97,26 +114,27 @@ def yearly_claims(fact: DataFrame, drugs: DataFrame) -> DataFrame:
 
 
 def yoy_volume(fact: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Claims per drug name and year with the change against the prior year present."""
+    """Claims of a fact per drug name and year with the change against the prior year present."""
+    return yearly_change(yearly_claims(fact, drugs))
+
+
+def yearly_change(yearly: DataFrame) -> DataFrame:
+    """Add the change against the prior year present to ``total_claims`` per drug name and year."""
     changed = period_change(
-        yearly_claims(fact, drugs), ["drug_name"], "reporting_year", "total_claims",
-        "previous_year_claims", "yoy_pct_change",
+        yearly, ["drug_name"], "reporting_year", "total_claims", "previous_year_claims", "yoy_pct_change"
     )
     return changed.select("drug_name", "reporting_year", "total_claims", "previous_year_claims", "yoy_pct_change")
 
 
-def with_scaled_prior_year(fact: DataFrame, year: int, factor: float = 0.5) -> DataFrame:
-    """Fact rows of ``year`` plus a copy labelled ``year - 1`` with claims
+def with_scaled_prior_year(claims: DataFrame, year: int, factor: float = 0.5) -> DataFrame:
+    """Claims of ``year`` plus a copy labelled ``year - 1`` with the claim count
     scaled by ``factor`` and rounded half away from zero per row."""
-    current = fact.filter(F.col("reporting_year") == year).select("drug_key", "reporting_year", "claim_count")
-    prior = current.select(
-        "drug_key",
-        F.lit(year - 1).cast("int").alias("reporting_year"),
-        F.round(F.col("claim_count").cast("decimal(20,0)") * F.lit(factor).cast("decimal(10,4)"), 0)
-        .cast("bigint")
-        .alias("claim_count"),
+    scaled = F.round(F.col("claim_count").cast("decimal(20,0)") * F.lit(factor).cast("decimal(10,4)"), 0).cast("bigint")
+    row = lambda label, count: F.struct(F.lit(label).cast("int").alias("reporting_year"), count.alias("claim_count"))
+    others = [c for c in claims.columns if c not in ("reporting_year", "claim_count")]
+    return claims.filter(F.col("reporting_year") == year).select(
+        *others, F.inline(F.array(row(year, F.col("claim_count")), row(year - 1, scaled)))
     )
-    return current.unionByName(prior)
 
 
 def slice_totals(fact: DataFrame, state: str, specialty: str, year: int | None = None) -> DataFrame:
@@ -156,22 +174,6 @@ def star_detail(claims: DataFrame, providers: DataFrame, drugs: DataFrame) -> Da
     )
 
 
-def drug_spend_by_state(fact: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Total cost and claims per (state, drug name).
-
-    The fact is summed per (state, drug key) first, a partial aggregate that
-    absorbs a drug on a large share of rows, then named through the drug
-    dimension.
-    """
-    per_key = fact.groupBy("state", "drug_key").agg(
-        F.sum("total_drug_cost").alias("cost"), F.sum("claim_count").alias("claims")
-    )
-    named = per_key.join(drugs.select("drug_key", "drug_name"), "drug_key")
-    return named.groupBy("state", "drug_name").agg(
-        F.sum("cost").cast(SPEND).alias("total_cost"), F.sum("claims").cast("bigint").alias("total_claims")
-    )
-
-
 def provider_spend_share(fact: DataFrame, providers: DataFrame) -> DataFrame:
     """Each (state, provider name, specialty) group's share of its state's spend.
 

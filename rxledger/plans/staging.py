@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.numeric import DECIMAL_TEXT, safe_number
-from rxledger.functions.text import clean_text, strict_key
+from rxledger.functions.text import clean_text, has_key, strict_key
 from rxledger.operators.cleanse import require
 from rxledger.operators.ranking import latest_per_key
 
@@ -91,8 +91,9 @@ def stage_claims(raw: DataFrame, *keep: str) -> DataFrame:
     extra landed columns through.
     """
     measures = {name: safe_number(field, dtype, 0).alias(name) for name, field, dtype in MEASURES}
-    return require(raw, ["Prscrbr_NPI", "Brnd_Name"]).select(
-        strict_key("Prscrbr_NPI").alias("npi"),
+    # The filter reads the id even where a query drops it, so that a bad one always fails.
+    return require(raw, ["Prscrbr_NPI", "Brnd_Name"]).filter(has_key("Prscrbr_NPI")).select(
+        F.trim("Prscrbr_NPI").cast("bigint").alias("npi"),
         clean_text("Brnd_Name", upper=True).alias("drug_name"),
         clean_text("Gnrc_Name", upper=True).alias("generic_name"),
         measures["beneficiary_count"],
@@ -102,7 +103,7 @@ def stage_claims(raw: DataFrame, *keep: str) -> DataFrame:
         measures["total_drug_cost"],
         F.col("data_year").cast("int").alias("reporting_year"),
         *keep,
-    ).filter(F.col("npi").isNotNull())  # reads the id even where a query drops it, so that a bad one always fails
+    )
 
 
 def suppression_profile(raw: DataFrame) -> DataFrame:

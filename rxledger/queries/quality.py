@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxledger.config import new_run_dir, shared_dir
 from rxledger.operators import drift, quality
 from rxledger.operators.layout import Run, append_rows, published_parts, read_parts
+from rxledger.plans.reports import staged_totals
 from rxledger.plans.staging import MEASURES
 from rxledger.plans.warehouse import PrescriberModel
 from rxledger.queries.model import MODEL_CTES
@@ -84,10 +85,10 @@ def null_rate_check(m: PrescriberModel, checked_at=None) -> DataFrame:
     return quality.null_rate(m.stage_providers, "npi", "null_npi_rate", "staging", checked_at=checked_at)
 
 
-def negative_cost_check(m: PrescriberModel, fact: DataFrame | None = None, checked_at=None) -> DataFrame:
-    fact = m.fact_claims if fact is None else fact
-    return quality.no_violations(fact, F.col("total_drug_cost") < 0, "negative_drug_cost", "fact",
-                                 checked_at=checked_at)
+def negative_cost_check(m: PrescriberModel, checked_at=None) -> DataFrame:
+    marked = m.stage_claims.withColumn("negative", F.col("total_drug_cost") < 0)
+    return quality.no_violations(staged_totals(marked, m.dim_provider, ["negative"]), F.col("negative"),
+                                 "negative_drug_cost", "fact", checked_at=checked_at, records="records")
 
 
 def reconciliation_check(m: PrescriberModel, claims: DataFrame | None = None, checked_at=None) -> DataFrame:

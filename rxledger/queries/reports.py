@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxledger.config import new_run_dir
 from rxledger.functions.masking import apply_masks, PRIVILEGED_ROLES
+from rxledger.functions.text import generic_flag
 from rxledger.operators.ranking import first_per_key
 from rxledger.plans import reports, running_report
 from rxledger.plans.staging import stage_claims
@@ -74,10 +75,16 @@ def top_prescribers_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_prescribers(reports.staged_spend(m.stage_claims, current), current)
 
 
+def _brand_share(spark: SparkSession, tables_dir: str, claim_keys: list[str], provider_keys: list[str]) -> DataFrame:
+    m = PrescriberModel(spark, tables_dir)
+    flagged = m.stage_claims.withColumn("is_generic", generic_flag("drug_name", "generic_name"))
+    totals = reports.staged_totals(flagged, m.dim_provider, ["is_generic", *claim_keys], provider_keys)
+    return reports.brand_share(totals, [*provider_keys, *claim_keys])
+
+
 def brand_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand and generic claims and brand share per specialty."""
-    m = PrescriberModel(spark, tables_dir)
-    return reports.brand_ratio(m.fact_claims, m.dim_drug, ["specialty"])
+    return _brand_share(spark, tables_dir, [], ["specialty"])
 
 
 def brand_ratio_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,14 +94,18 @@ def brand_ratio_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brand_ratio_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand and generic claims and brand share per state and reporting year."""
-    m = PrescriberModel(spark, tables_dir)
-    return reports.brand_ratio(m.fact_claims, m.dim_drug, ["state", "reporting_year"])
+    return _brand_share(spark, tables_dir, ["reporting_year"], ["state"])
+
+
+def _yearly_change(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    totals = reports.staged_totals(claims, providers, ["drug_name", "reporting_year"])
+    return reports.yearly_change(totals.select("drug_name", "reporting_year", F.col("claims").alias("total_claims")))
 
 
 def yoy_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims per drug name and year with the change against the prior year present."""
     m = PrescriberModel(spark, tables_dir)
-    return reports.yoy_volume(m.fact_claims, m.dim_drug)
+    return _yearly_change(m.stage_claims, m.dim_provider)
 
 
 def yoy_page(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -107,8 +118,7 @@ def yoy_page(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 def yoy_backfill(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
     """Year-over-year volume of ``year`` against a simulated prior year at half volume."""
     m = PrescriberModel(spark, tables_dir)
-    rows = reports.with_scaled_prior_year(m.fact_claims, year)
-    return reports.yoy_volume(rows, m.dim_drug)
+    return _yearly_change(reports.with_scaled_prior_year(m.stage_claims, year), m.dim_provider)
 
 
 def star_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +130,8 @@ def star_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drug_spend_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total cost and claims per state and drug name."""
     m = PrescriberModel(spark, tables_dir)
-    return reports.drug_spend_by_state(m.fact_claims, m.dim_drug)
+    totals = reports.staged_totals(m.stage_claims, m.dim_provider, ["drug_name"], ["state"])
+    return totals.select("state", "drug_name", F.col("cost").alias("total_cost"), F.col("claims").alias("total_claims"))
 
 
 def provider_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
