@@ -117,10 +117,10 @@ def fact_as_of(claims: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def fact_with_latest_provider(claims: DataFrame, latest_providers: DataFrame) -> DataFrame:
-    """Every claim with both drug names once, with the state and specialty its provider has in the newest record."""
+def named_fact(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """The claims fact with the names of the drug in place of its key: claims once per provider row of their id."""
     named = claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull())
-    return named.join(latest_providers.select("npi", "state", "specialty"), "npi").select(
+    return named.join(providers.select("npi", "state", "specialty"), "npi").select(
         "npi", "drug_name", "generic_name", "state", "specialty", "claim_count", "beneficiary_count", "total_drug_cost",
         "total_day_supply", "reporting_year",
     )

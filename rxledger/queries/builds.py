@@ -102,7 +102,7 @@ def change_feed(spark: SparkSession, tables_dir: str,
     before = None
     for raw in (landed.filter(F.col("loaded_at") < F.timestamp_micros(F.lit(int(until.timestamp() * 1_000_000)))), landed):
         run = Run(spark, warehouse, "change_feed")
-        fact = run.write("fct_claims", model.fact_with_latest_provider(staging.stage_claims(raw), staging.stage_providers_latest(raw)))
+        fact = run.write("fct_claims", model.named_fact(staging.stage_claims(raw), staging.stage_providers_latest(raw)))
         if before is not None:
             changed = run.write("fct_changes", row_changes(before, fact))
         run.publish()

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.config import new_run_dir
+from rxledger.config import new_run_dir, shared_dir
 from rxledger.operators.layout import Run, clustered_file_count, published_tables
-from rxledger.plans import reports
+from rxledger.operators.lookup_layout import write_for_lookups
+from rxledger.plans import model, reports
 from rxledger.plans.warehouse import PrescriberModel
 
 CLUSTER_KEYS = ("state", "specialty")
+LOOKUP_KEYS = ("npi", "drug_name", "state", "specialty")
 
 
 def write_clustered_fact(spark: SparkSession, m: PrescriberModel, run: Run, num_files: int | None = None) -> DataFrame:
@@ -46,3 +48,18 @@ def clustered_slice(spark: SparkSession, tables_dir: str, state: str = "NY", spe
     providers = m.dim_provider.filter((F.col("state") == state) & (F.col("specialty") == specialty))
     claims = m.stage_claims.filter(F.col("drug_name").isNotNull() & F.col("generic_name").isNotNull())
     return reports.slice_totals(claims.join(providers, "npi"), state, specialty, year)
+
+
+def lookup_layout(spark: SparkSession, tables_dir: str, rows_per_group: int = 1_000_000, warehouse: str | None = None) -> DataFrame:
+    """Write the fact with drug names so that a filter on provider, drug, state or specialty alone skips most of it.
+
+    A ``warehouse`` shows its readers the new table in place of the previous one.
+    """
+    shared_dir(spark)
+    m = PrescriberModel(spark, tables_dir)
+    run = Run(spark, warehouse or new_run_dir(spark, "lookup_layout"), "lookup_layout")
+    fact = model.named_fact(m.stage_claims, m.dim_provider).checkpoint()
+    write_for_lookups(fact, run.path("fct_lookup"), LOOKUP_KEYS, rows_per_group)
+    run.carry("fct_lookup", run.path("fct_lookup"))
+    run.publish()
+    return spark.read.parquet(run.path("fct_lookup"))

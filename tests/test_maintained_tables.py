@@ -105,7 +105,7 @@ def test_changes_turn_the_earlier_table_into_the_later(spark, small_dir):
     assert _counted(apply_changes(a, row_changes(a, b))) == _counted(b)
     assert row_changes(a, a).count() == 0
     raw = landed_records(spark, small_dir)
-    fact = lambda rows: model.fact_with_latest_provider(staging.stage_claims(rows), staging.stage_providers_latest(rows))
+    fact = lambda rows: model.named_fact(staging.stage_claims(rows), staging.stage_providers_latest(rows))
     before = fact(raw.filter(F.col("loaded_at") < F.lit("2025-01-01").cast("timestamp")))
     changes = builds.change_feed(spark, small_dir)
     assert changes.count() > 0 and _counted(apply_changes(before, changes)) == _counted(fact(raw))
