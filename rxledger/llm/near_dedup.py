@@ -7,9 +7,9 @@ maxima, and equal registers become likelier the more two sets overlap.
 
 Documents that agree in a whole band of registers are compared: first the two
 sketches, by the overlap that makes their registers likeliest, then the full
-sets. A group of such documents is not compared pair by pair. In each round a few
-members are compared with those they are not yet joined with, which joins most
-of them. Once a round joins only few, those still apart are compared where they
+sets. A group of such documents is not compared pair by pair. In each round one
+member of the largest component so far is compared with those outside it, which
+joins most of them. Once a round joins only few, those still apart are compared where they
 share one of their rarest shingles. Linked sets always do, and sets that have
 much in common without being linked differ in just these.
 """
@@ -17,6 +17,7 @@ much in common without being linked differ in just these.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,6 @@ BASE = 1.001
 RATE = 20.0
 # Pairs estimated this far below the threshold, five standard errors, are not compared in full.
 MARGIN = 0.19
-PICKS = 4  # members of a band that each round compares with the others
 WORTHWHILE = 0.1  # rounds go on while they join this share of the members that they compare
 SIZE_CLASS = 1.05  # sizes of one class differ by up to this factor
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -153,7 +153,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact sizes of each pair's shared and joint sets: ``a``, ``b``, ``shared``, ``joint``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text_b", 1 << 20):
                 left, right = text_shingles(part.column(2)), text_shingles(part.column(3))
@@ -168,7 +168,7 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
-    return map_batches(both, count, "a bigint, b bigint, shared bigint, joint bigint")
+    return map_batches(both, measure, "a bigint, b bigint, shared bigint, joint bigint")
 
 
 def _with_component(rows: DataFrame, components: DataFrame | None, column: str) -> DataFrame:
@@ -285,26 +285,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             links = links.unionByName(components.select(F.col("component").alias("a"), F.col("id").alias("b")))
         return connected_components(links)
 
-    while True:
+    for turn in count():
         members = _with_component(apart, components, "doc_id")
-        # A member of the component with the largest number and of some at random, for every band with several components.
-        member = F.struct("doc_id", F.col("c_doc_id").alias("component"))
-        picks = [F.min_by(member, F.struct(-F.col("c_doc_id"), "doc_id"))]
-        picks += [F.min_by(member, F.struct(F.xxhash64(F.lit(i), "c_doc_id"), "doc_id")) for i in range(1, PICKS)]
-        chosen = (
-            members.groupBy("band")
-            .agg(F.array_distinct(F.array(*picks)).alias("picks"), (F.min("c_doc_id") < F.max("c_doc_id")).alias("several"))
-            .filter("several")
+        # A band's largest component is represented by one member, another one each round, which all outside it meet.
+        parts = members.groupBy("band", F.col("c_doc_id").alias("component")).agg(
+            F.count(F.lit(1)).alias("n"), F.min_by("doc_id", F.struct(F.xxhash64(F.lit(turn), "doc_id"), "doc_id")).alias("pick")
         )
-        met = materialize(members.join(chosen.select("band", "picks"), "band"), "members_met")
-        pairs = met.select("doc_id", "c_doc_id", F.explode("picks").alias("pick")).filter("c_doc_id <> pick.component")
-        found = materialize(compare(pairs.select(F.col("pick.doc_id").alias("a"), F.col("doc_id").alias("b"))).filter(linked).select("a", "b"),
-                            "links_found")
-        apart = met.filter(~F.exists("picks", lambda pick: pick["doc_id"] == F.col("doc_id"))).select("band", "doc_id")
+        largest = parts.groupBy("band").agg(
+            F.max_by(F.struct("component", "pick"), F.struct("n", -F.col("component"))).alias("main"), F.count(F.lit(1)).alias("components")
+        )
+        met = materialize(members.join(largest.filter("components > 1").select("band", "main.*"), "band"), "members_met")
+        pairs = met.filter("c_doc_id <> component").select(F.col("pick").alias("a"), F.col("doc_id").alias("b"))
+        found = materialize(compare(pairs).filter(linked).select("a", "b"), "links_found")
+        apart = met.filter("doc_id <> pick").select("band", "doc_id")
         n_found = found.count()
         if n_found:
             components = joined(found)
-        if n_found <= WORTHWHILE * pairs.select("doc_id").distinct().count():
+        if n_found <= WORTHWHILE * pairs.select("b").distinct().count():
             break
     members = _with_component(apart, components, "doc_id")
     bands_apart = members.groupBy("band").agg(F.min("c_doc_id").alias("low"), F.max("c_doc_id").alias("high")).filter("low < high")
