@@ -4,7 +4,7 @@ import random
 from corpus import by_id, documents, prose
 from pyspark.sql import functions as F
 
-from rxledger.llm.quality_classifier import score_quality, select_quality, top_k_cut
+from rxledger.llm.quality_classifier import fit, score_quality, select_quality, top_k_cut
 
 
 def corpus(spark):
@@ -29,6 +29,12 @@ def test_unlabelled_junk_goes_and_clean_texts_stay(spark):
     assert set(by_id(kept)) == {i for i, row in rows.items() if row["kept"]}
 
 
+def test_learns_from_every_clean_text(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 997).alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    assert not fit(docs, labels).any()  # both models have seen the same texts
+
+
 def test_draws_the_number_asked_for(spark):
     docs, labels = corpus(spark)
     assert score_quality(docs, labels, n_keep=100).filter("kept").count() == 100
