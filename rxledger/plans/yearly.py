@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.config import shared_dir
 from rxledger.operators.layout import Run, clustered_file_count, published_parts, read_parts
 from rxledger.plans import model, providers, staging
 from rxledger.plans.jobs import CLUSTER_KEYS
@@ -23,15 +24,20 @@ def refresh_day(year: int) -> _dt.date:
     return _dt.date(year + 2, 5, 1)
 
 
-def load_year(spark: SparkSession, raw: DataFrame, warehouse: str, year: int, rows_per_file: int = 4_000_000) -> Run:
-    """Add one data year to the warehouse and publish it. The first year starts from empty tables."""
+def load_year(spark: SparkSession, raw: DataFrame, warehouse: str, year: int, rows_per_file: int = 500_000) -> Run:
+    """Add one data year to the warehouse and publish it. The first year starts from empty tables.
+
+    One task sorts and writes each file of the fact, so ``rows_per_file`` also sets how many tasks share that work.
+    """
     previous = published_parts(spark, warehouse)
     run = Run(spark, warehouse, "yearly")
     landed = raw.filter(F.col("data_year") == year)
     staged, day = staging.stage_providers(landed), refresh_day(year)
     claims = run.write("stg_drug_claims", staging.stage_claims(landed))
     if previous:
-        versions = providers.apply(read_parts(spark, previous["dim_provider"]), staged, day)
+        shared_dir(spark)
+        staged = staged.checkpoint()  # read twice, to expire versions and to insert new ones
+        versions = providers.apply(read_parts(spark, previous["dim_provider"]), staged, day, staged_is_materialized=True)
         drugs = model.extend_dim_drug(read_parts(spark, previous["dim_drug"]), claims)
         done = [row[0] for row in read_parts(spark, previous["loaded_years"]).collect()]
     else:

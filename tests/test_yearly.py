@@ -39,6 +39,15 @@ def test_claims_carry_the_versions_current_in_their_year(spark, small_dir):
     assert {tuple(row)[:4]: row["count"] for row in got} == expected
 
 
+def test_a_large_year_is_written_by_several_tasks(spark, small_dir, tmp_path):
+    one = landed_records(spark, small_dir).filter("data_year = 2017 and Prscrbr_NPI is not null and trim(Gnrc_Name) <> ''").limit(1)
+    many = one.drop("Tot_Day_Suply").crossJoin(spark.range(1_200_000).select(F.col("id").cast("string").alias("Tot_Day_Suply")))
+    run = yearly.load_year(spark, many, str(tmp_path), 2017)
+    part = spark.read.parquet(*run.parts["fct_claims"])
+    assert part.count() == 1_200_000
+    assert len(part.inputFiles()) >= 3
+
+
 def test_a_stopped_build_goes_on_after_the_last_published_year(spark, small_dir, tmp_path, monkeypatch):
     raw = landed_records(spark, small_dir)
     whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
